@@ -81,3 +81,10 @@ def score_quantiles(stories: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx("score", [0.5, 0.9, 0.99], accuracy)
     return stories.agg(F.count("score").alias("n"), q.alias("q")).select(
         "n", *[F.col("q")[i].cast("int").alias(name) for i, name in enumerate(("p50", "p90", "p99"))])
+
+
+# Reference SQL (DuckDB) over the landed ``story_polls`` table.
+MERGE_STORY_IDS_SQL = """
+SELECT DISTINCT id FROM (SELECT unnest(ids) AS id FROM story_polls WHERE list IN ('top', 'new', 'best'))
+WHERE id IS NOT NULL
+"""

@@ -47,3 +47,17 @@ def known_seeds(freq: DataFrame, vectors: DataFrame, n_seeds: int = 40) -> DataF
     """
     candidates = rank_tags(freq, n_seeds, non_null=True).select("rank", "tag")
     return candidates.join(vectors.select("tag"), "tag", "left_semi").select("rank", "tag")
+
+
+# Reference SQL (DuckDB) over the landed ``articles`` table: seeds are top-40 tags in the vocabulary.
+KNOWN_SEEDS_SQL = """
+WITH c AS (
+  SELECT id, tags FROM (
+    SELECT id, list_filter(tags, x -> x IS NULL OR lower(x) NOT IN ('beginners', 'career', 'codenewbie',
+      'devjournal', 'discuss', 'help', 'news', 'opensource', 'productivity', 'programming', 'showdev',
+      'todayilearned', 'tutorial', 'watercooler', 'webdev', 'writing')) AS tags
+    FROM articles WHERE len(tags) >= 2) WHERE len(tags) >= 2),
+f AS (SELECT tag, count(*) AS count FROM (SELECT unnest(tags) AS tag FROM c) WHERE tag IS NOT NULL GROUP BY tag),
+r AS (SELECT CAST(row_number() OVER (ORDER BY count DESC, tag ASC) AS INTEGER) AS rank, tag, count FROM f)
+SELECT rank, tag FROM r WHERE rank <= 40 AND count >= 5
+"""
