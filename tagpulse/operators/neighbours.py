@@ -27,7 +27,8 @@ TIE_DECIMALS = 12
 def _kernel(k: int, exclude_self: bool):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame({"q": [], "c": [], "o": [], "similarity": [], "simkey": []})
+            return pd.DataFrame({"q": q["q"].iloc[:0], "c": c["c"].iloc[:0], "o": c["o"].iloc[:0],
+                                 "similarity": np.zeros(0), "simkey": np.zeros(0)})
         qv = np.vstack(q["qv"].to_numpy()).astype(np.float64)
         cv = np.vstack(c["cv"].to_numpy()).astype(np.float64)
         dots = qv @ cv.T

@@ -118,7 +118,7 @@ TAG_LISTS_SQL = "SELECT id, tags FROM articles WHERE len(tags) >= 2"
 
 CLEAN_TAG_LISTS_SQL = f"""
 SELECT id, tags FROM (
-  SELECT id, list_filter(tags, x -> x IS NULL OR lower(x) NOT IN ({_STOP_SQL})) AS tags
+  SELECT id, list_filter(tags, lambda x: x IS NULL OR lower(x) NOT IN ({_STOP_SQL})) AS tags
   FROM articles WHERE len(tags) >= 2)
 WHERE len(tags) >= 2
 """
@@ -135,7 +135,7 @@ FROM ({CLEAN_TAG_FREQUENCY_SQL}) QUALIFY rank <= 30
 TAG_VOCABULARY_SQL = f"SELECT tag, count FROM ({CLEAN_TAG_FREQUENCY_SQL}) WHERE tag IS NOT NULL AND count >= 5"
 
 TAG_PAIR_COUNTS_SQL = f"""
-WITH s AS (SELECT list_sort(list_distinct(list_filter(tags, x -> x IS NOT NULL))) AS s FROM ({CLEAN_TAG_LISTS_SQL})),
+WITH s AS (SELECT list_sort(list_distinct(list_filter(tags, lambda x: x IS NOT NULL))) AS s FROM ({CLEAN_TAG_LISTS_SQL})),
 p AS (SELECT s[i] AS tag_a, s[j] AS tag_b
       FROM s, range(1, len(s) + 1) AS r1(i), range(1, len(s) + 1) AS r2(j) WHERE i < j)
 SELECT tag_a, tag_b, count(*) AS lists FROM p GROUP BY tag_a, tag_b
@@ -144,7 +144,7 @@ SELECT tag_a, tag_b, count(*) AS lists FROM p GROUP BY tag_a, tag_b
 WEEKLY_TAG_COUNTS_SQL = f"""
 WITH c AS (
   SELECT published_at, tags FROM (
-    SELECT published_at, list_filter(tags, x -> x IS NULL OR lower(x) NOT IN ({_STOP_SQL})) AS tags
+    SELECT published_at, list_filter(tags, lambda x: x IS NULL OR lower(x) NOT IN ({_STOP_SQL})) AS tags
     FROM articles WHERE len(tags) >= 2) WHERE len(tags) >= 2),
 t AS (SELECT CAST(TRY_CAST(published_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS d, unnest(tags) AS tag FROM c
       WHERE regexp_matches(published_at, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?Z$'))

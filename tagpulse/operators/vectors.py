@@ -53,7 +53,7 @@ def known_seeds(freq: DataFrame, vectors: DataFrame, n_seeds: int = 40) -> DataF
 KNOWN_SEEDS_SQL = """
 WITH c AS (
   SELECT id, tags FROM (
-    SELECT id, list_filter(tags, x -> x IS NULL OR lower(x) NOT IN ('beginners', 'career', 'codenewbie',
+    SELECT id, list_filter(tags, lambda x: x IS NULL OR lower(x) NOT IN ('beginners', 'career', 'codenewbie',
       'devjournal', 'discuss', 'help', 'news', 'opensource', 'productivity', 'programming', 'showdev',
       'todayilearned', 'tutorial', 'watercooler', 'webdev', 'writing')) AS tags
     FROM articles WHERE len(tags) >= 2) WHERE len(tags) >= 2),
