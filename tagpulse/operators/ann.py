@@ -41,7 +41,7 @@ def approx_neighbours(vectors: DataFrame, k: int = 8, n_lists: int | None = None
     n_lists = n_lists or max(1, int(round(math.sqrt(n))))
     if n_lists < 4:
         return cosine_top_k(vectors.withColumnRenamed("tag", "seed"), vectors, k)
-    n_probe = n_probe or max(2, math.ceil(n_lists / 4))
+    n_probe = n_probe or max(3, math.ceil(n_lists / 3))
     centres = _centres(vectors, n_lists, seed)
     # Filing and probing are themselves nearest-centre searches against a small table of centres.
     probes = cosine_top_k(vectors.withColumnRenamed("tag", "seed"), centres, n_probe, cand_key="list",
