@@ -65,7 +65,7 @@ def test_topic_archive_restart_writes_each_record_once(spark, scratch):
                    for line in open(f"{ws}/archive/{f}").read().splitlines())
     assert sorted(json.loads(x).get("score", -1) for x in lines) == [-1, 2, 5]
     assert "{}" in lines
-    assert len(parse_story_messages(spark.read.parquet(landing)).collect()) == 3
+    assert len(parse_story_messages(spark.read.parquet(landing + "/*")).collect()) == 3
 
 
 def test_hourly_star_counts_restart(spark, scratch):
