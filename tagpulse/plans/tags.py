@@ -17,7 +17,7 @@ from tagpulse.operators import tags as T
 from tagpulse.operators import vectors as V
 from tagpulse.operators.ann import approx_neighbours
 from tagpulse.operators.report import build_report, write_report
-from tagpulse.session import workspace
+from tagpulse.session import cut_lineage, workspace
 from tagpulse.sources.files import read_landed
 
 
@@ -79,9 +79,14 @@ def approx_tag_heavy_hitters(spark: SparkSession, root: str, share: float = 0.00
 
 
 def cooccurrence_vectors_of(clean: DataFrame, min_count: int = 5, dimensions: int = 50) -> DataFrame:
-    """Co-occurrence vectors of the vocabulary of a table of cleaned lists."""
+    """Co-occurrence vectors of the vocabulary of a table of cleaned lists, checkpointed.
+
+    The vector table (one row per vocabulary tag) feeds several searches and joins; materializing it
+    once keeps those from re-running the counting shuffles behind it.
+    """
     freq = T.tag_frequency(clean)
-    return V.cooccurrence_vectors(T.tag_vocabulary(freq, min_count), T.tag_pair_counts(clean), dimensions)
+    return cut_lineage(V.cooccurrence_vectors(T.tag_vocabulary(freq, min_count), T.tag_pair_counts(clean),
+                                              dimensions))
 
 
 def tag_cooccurrence_vectors(spark: SparkSession, root: str) -> DataFrame:
