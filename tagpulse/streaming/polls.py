@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,16 +30,16 @@ def _emit_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         for _ in batches:
             pass
         return
-    best = None
+    polled, polls = [], []
     for pdf in batches:
-        top = pdf.sort_values(["polled_at", "poll_id"]).iloc[0]
-        if best is None or (top["polled_at"], top["poll_id"]) < (best["polled_at"], best["poll_id"]):
-            best = top
-    if best is None:
+        polled.append(pdf["polled_at"].to_numpy())
+        polls.append(pdf["poll_id"].to_numpy())
+    if not polled:
         return
+    polled_at, poll_id = np.concatenate(polled), np.concatenate(polls)
+    first = np.lexsort((poll_id, polled_at))[:1]
     state.update((True,))
-    yield pd.DataFrame({"id": [key[0]], "first_poll_id": [best["poll_id"]],
-                        "first_polled_at": [best["polled_at"]]})
+    yield pd.DataFrame({"id": [key[0]], "first_poll_id": poll_id[first], "first_polled_at": polled_at[first]})
 
 
 def first_seen_ids(ids: DataFrame) -> DataFrame:
