@@ -88,3 +88,38 @@ MERGE_STORY_IDS_SQL = """
 SELECT DISTINCT id FROM (SELECT unnest(ids) AS id FROM story_polls WHERE list IN ('top', 'new', 'best'))
 WHERE id IS NOT NULL
 """
+
+
+def _typed(path: str, sql_type: str, json_types: str) -> str:
+    return (f"CASE WHEN json_type(body, '{path}') IN ({json_types}) "
+            f"THEN TRY_CAST(json_extract(body, '{path}') AS {sql_type}) END")
+
+
+def _with_default(path: str, sql_type: str, json_types: str, default: str) -> str:
+    return f"CASE WHEN json_type(body, '{path}') IS NULL THEN {default} ELSE {_typed(path, sql_type, json_types)} END"
+
+
+_INT = "'BIGINT', 'UBIGINT'"
+_STORY_COLUMNS = f"""
+  {_typed('$.id', 'BIGINT', _INT)} AS id,
+  CASE WHEN json_type(body, '$.title') = 'VARCHAR' THEN json_extract_string(body, '$.title') END AS title,
+  {_with_default('$.score', 'INTEGER', _INT, '0')} AS score,
+  {_with_default('$.descendants', 'INTEGER', _INT, '0')} AS comments,
+  {_typed('$.time', 'BIGINT', _INT)} AS time,
+  CASE WHEN json_type(body, '$.url') IS NULL THEN '' WHEN json_type(body, '$.url') = 'VARCHAR'
+       THEN json_extract_string(body, '$.url') END AS url
+"""
+
+# Reference SQL (DuckDB) over the landed ``story_items`` (and ``story_polls``) tables.
+NORMALIZE_STORY_ITEMS_SQL = f"""
+WITH o AS (SELECT DISTINCT id, body FROM story_items WHERE json_valid(body)),
+j AS (SELECT id, body FROM o WHERE json_type(body) = 'OBJECT')
+SELECT id AS item_id, {_STORY_COLUMNS} FROM j
+"""
+
+COLLECT_STORIES_SQL = f"""
+WITH ids AS (SELECT DISTINCT id FROM (SELECT unnest(ids) AS id FROM story_polls) WHERE id IS NOT NULL),
+o AS (SELECT DISTINCT id, body FROM story_items WHERE id IN (SELECT id FROM ids) AND json_valid(body)),
+j AS (SELECT id, body FROM o WHERE json_type(body) = 'OBJECT')
+SELECT {_STORY_COLUMNS} FROM j
+"""
