@@ -7,6 +7,7 @@ exactly-once; the current count of a key is its row in the latest batch that tou
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,10 @@ def batch_writer(path: str):
 
 
 def current_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The latest stored count of every (repo, window_start)."""
-    stored = spark.read.parquet(path)
+    """The latest stored count of every (repo, window_start); empty when no batch has written yet."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], "repo string, window_start timestamp, stars bigint")
     latest = F.max_by(F.col("stars"), F.col("batch_id"))
     return stored.groupBy("repo", "window_start").agg(latest.alias("stars"))
