@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.llm import byte_bpe
 from tagpulse.llm.decontamination import benchmark_hits
 from tagpulse.llm.near_duplicates import near_duplicates
+from tagpulse.llm.token_counts import token_counts, tokenizer_file
 from tagpulse.sources.files import read_landed
 
 
@@ -21,3 +23,19 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 80 per cent of their word pairs, and the one to keep of each."""
     return near_duplicates(read_landed(spark, root, "documents"), width=2, percent=80)
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of each whole document, as a digest, and a digest of the text that they decode to."""
+    ranks = byte_bpe.read_ranks(spark, byte_bpe.rank_file())
+    texts = byte_bpe.decode(byte_bpe.encode(read_landed(spark, root, "documents"), ranks), ranks)
+    return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, root: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of each whole document, and whether it exceeds a context of ``limit`` tokens."""
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        counted = token_counts(read_landed(spark, root, "documents"), file.read())
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
