@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import byte_bpe
+from tagpulse.llm import byte_bpe, secret_ledger
 from tagpulse.llm.decontamination import benchmark_hits
 from tagpulse.llm.near_duplicates import near_duplicates
+from tagpulse.llm.quality_rules import quality_rules
 from tagpulse.llm.token_counts import token_counts, tokenizer_file
+from tagpulse.session import workspace
 from tagpulse.sources.files import read_landed
 
 
@@ -39,3 +41,24 @@ def document_token_counts(spark: SparkSession, root: str, limit: int = 512) -> D
     with open(tokenizer_file(), encoding="utf-8") as file:
         counted = token_counts(read_landed(spark, root, "documents"), file.read())
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in each document by kind, and where they stand, from a ledger that this run begins."""
+    docs = read_landed(spark, root, "documents")
+    home = workspace(spark, "secret-ledger")
+    secret_ledger.scan_unseen(docs).write.parquet(home)
+    found = secret_ledger.findings(docs, spark.read.parquet(home))
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def rule_filtered_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Length, symbols and repetition of each document, and whether it passes all quality rules."""
+    judged = quality_rules(read_landed(spark, root, "documents"),
+                           measures=("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "kept")
