@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm import byte_bpe, secret_ledger
 from tagpulse.llm.decontamination import benchmark_hits
+from tagpulse.llm.html_extraction import extract_text
 from tagpulse.llm.near_duplicates import near_duplicates
 from tagpulse.llm.quality_rules import quality_rules
 from tagpulse.llm.token_counts import token_counts, tokenizer_file
@@ -62,3 +63,8 @@ def rule_filtered_documents(spark: SparkSession, root: str) -> DataFrame:
                            measures=("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "kept")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each web page and its length."""
+    return extract_text(read_landed(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
