@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import byte_bpe, secret_ledger
+from tagpulse.llm import byte_bpe, secret_ledger, toxicity
 from tagpulse.llm.decontamination import benchmark_hits
 from tagpulse.llm.html_extraction import extract_text
 from tagpulse.llm.near_duplicates import near_duplicates
@@ -68,3 +68,17 @@ def rule_filtered_documents(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of each web page and its length."""
     return extract_text(read_landed(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _learned_from(parts: int, held_out: int) -> tuple[Column, Column]:
+    """Conditions on ``doc_id``: whether its label may be learned from, and whether it is held out."""
+    part = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
+    return F.coalesce(part != held_out, F.lit(False)), F.coalesce(part == held_out, F.lit(False))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is toxic; a third of the labels is held out to measure the model."""
+    docs = read_landed(spark, root, "documents")
+    learned, held_out = _learned_from(3, 1)
+    model = toxicity.train(docs, read_landed(spark, root, "labels").where(learned))
+    return toxicity.toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
