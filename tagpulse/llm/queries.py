@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import byte_bpe, secret_ledger, toxicity
+from tagpulse.llm import byte_bpe, language_id, quality_classifier, secret_ledger, toxicity
 from tagpulse.llm.decontamination import benchmark_hits
 from tagpulse.llm.html_extraction import extract_text
 from tagpulse.llm.near_duplicates import near_duplicates
@@ -82,3 +82,19 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     learned, held_out = _learned_from(3, 1)
     model = toxicity.train(docs, read_landed(spark, root, "labels").where(learned))
     return toxicity.toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document by its bytes alone; a quarter of the documents is held out to measure the model."""
+    docs = read_landed(spark, root, "documents")
+    learned, held_out = _learned_from(4, 2)
+    return language_id.identify(docs, language_id.train(docs.where(learned))) \
+        .select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is of good quality; a quarter of the labels is held out to measure the model."""
+    docs = read_landed(spark, root, "documents")
+    learned, held_out = _learned_from(4, 2)
+    model = quality_classifier.train(docs, read_landed(spark, root, "labels").where(learned))
+    return quality_classifier.quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
