@@ -151,10 +151,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = spark.read.parquet(f"{home}/signatures")
 
     keys = signed.where("n_shingles > 0").dropDuplicates(["node"]) \
-        .select("node", F.col("n_shingles").alias("n"), "bands", F.explode("bands").alias("band"))
+        .select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    buckets = cut_lineage(keys.join(shared, "band").select(
-        "band", "node", "n", "bands", F.col("node").alias("root"), (F.col("node") == F.col("low")).alias("turn")))
+    meeting = keys.join(shared, "band").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("band", "low"))).alias("meets"))
+    buckets = cut_lineage(meeting.select("node", "n", F.col("meets.band").alias("bands"), F.explode("meets").alias("m")).select(
+        F.col("m.band").alias("band"), "node", "n", "bands", F.col("node").alias("root"), (F.col("node") == F.col("m.low")).alias("turn")))
     roots = buckets.select("node", "root").distinct()
     if not buckets.isEmpty():
         _sets_of(docs, roots, width).write.parquet(f"{home}/sets")
