@@ -23,7 +23,7 @@ from tagpulse.llm import text as X
 #: How the rank files' public tokenizers cut a text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a chunk, except that a longer document is not divided.
-CHUNK = 16_000_000
+CHUNK = 10_000_000
 
 _MOVED = "chunk long, part long, words binary, ids binary, gaps binary, doc_ids array<long>, sizes array<long>"
 
@@ -73,11 +73,16 @@ def _rows(*rows: dict) -> pa.RecordBatch:
 def _words_of_chunks(parts: int):
     """Cut texts into pre-tokens; for each chunk, give a row for every word owner and one for the documents."""
     def chunk_rows(number: int, doc_ids: list, sizes: list[int], words: dict[int, str], hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        distinct, order = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_inverse=True)
-        owner = (distinct % np.uint64(parts)).astype(np.int64)
-        inside = np.empty(len(distinct), np.int64)
-        by_owner = np.argsort(owner, kind="stable")
+        distinct, order, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_inverse=True, return_counts=True)
+        order = order.astype(np.int32)
+        owner = (distinct % np.uint64(parts)).astype(np.int32)
+        texts = [words[h].encode() for h in distinct.tolist()]
+        counts = times.tolist()
+        # Frequent words get small numbers and rare ones stand in order, which compresses best.
+        by_owner = np.array(sorted(range(len(texts)), key=lambda i: (-counts[i], texts[i])), np.int32)
+        by_owner = by_owner[np.argsort(owner[by_owner], kind="stable")]
         ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=parts))))
+        inside = np.empty(len(distinct), np.int32)
         inside[by_owner] = np.arange(len(distinct)) - np.repeat(ends[:-1], np.diff(ends))
         token_owner = owner[order]
         token_order = np.argsort(token_owner, kind="stable")
@@ -85,7 +90,7 @@ def _words_of_chunks(parts: int):
         for part in range(parts):
             places = token_order[token_ends[part]:token_ends[part + 1]]
             if len(places):
-                own = [words[h].encode() for h in distinct[by_owner[ends[part]:ends[part + 1]]].tolist()]
+                own = [texts[i] for i in by_owner[ends[part]:ends[part + 1]].tolist()]
                 text = b"".join(own)
                 packed = _fields(_pack(np.array(list(map(len, own)))), len(text).to_bytes(8, "little"), pa.compress(text, "zstd", asbytes=True))
                 gaps = _fields(_pack(np.diff(places, prepend=0)), _pack(inside[order[places]]))
