@@ -7,13 +7,35 @@ absent key is told apart from an explicit ``null``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def _keep_repeated_keys() -> None:
+    """Let an object that repeats a key parse, the last value winning, instead of losing the text around it."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(text: Column | str) -> Column:
-    """Parse JSON text to a VARIANT; null for null input or text that is not JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """Parse one JSON value to a VARIANT; null for null input and for text that is anything but one value.
+
+    The parser ignores what follows a complete value, so the text is read as the first of two elements.
+    """
+    _keep_repeated_keys()
+    text = F.col(text) if isinstance(text, str) else text
+    both = elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]'))))
+    return F.when(F.size(both) == 2, both[0])
+
+
+def page_elements(text: Column | str) -> Column:
+    """The elements of a text that is one JSON array, as variants; null for anything else.
+
+    Each element is a variant of its own, so the size limit of a variant binds elements, not whole pages.
+    """
+    _keep_repeated_keys()
+    text = F.col(text) if isinstance(text, str) else text
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',["#end"]]')), "array<array<variant>>")
+    return F.when(F.size(both) == 2, both[0])
 
 
 def kind(value: Column) -> Column:
@@ -38,11 +60,6 @@ def field(value: Column, key: str) -> Column:
     return F.try_variant_get(value, f"$.{key}", "variant")
 
 
-def has_key(value: Column, key: str) -> Column:
-    """True when the object holds ``key``, even with a JSON null value."""
-    return field(value, key).isNotNull()
-
-
 def as_integer(value: Column, sql_type: str = "bigint") -> Column:
     """The value when it is a JSON integer that fits ``sql_type``, else null."""
     return F.when(kind(value) == "integer", F.try_variant_get(value, "$", sql_type))
@@ -55,7 +72,8 @@ def as_string(value: Column) -> Column:
 
 def as_string_array(value: Column) -> Column:
     """The value when it is a JSON array of strings and nulls, else null."""
-    return F.when(kind(value) == "array", F.try_variant_get(value, "$", "array<string>"))
+    others = F.exists(elements(value), lambda e: ~F.coalesce(F.schema_of_variant(e), F.lit("VOID")).isin("STRING", "VOID"))
+    return F.when((kind(value) == "array") & ~others, F.try_variant_get(value, "$", "array<string>"))
 
 
 def elements(value: Column) -> Column:

@@ -21,12 +21,9 @@ from tagpulse.sources.pages import normalize_articles, quarantine_pages
 log = logging.getLogger(__name__)
 
 
-def default_as_of(events: DataFrame) -> str:
-    """The day of the newest landed archive file: the day in progress, which a window excludes."""
-    day = events.select(F.max(F.substring("archive_file", 1, 10)).alias("d")).first()["d"]
-    if day is None:
-        raise ValueError("no archive file has landed, so the collection day cannot be inferred")
-    return day
+#: The day in progress when the landed tables were taken; star windows hold the whole days before it.
+#: Scheduled runs pass their own day.
+SNAPSHOT_DAY = "2026-02-01"
 
 
 def store_articles(spark: SparkSession, pages: DataFrame, path: str) -> int:
@@ -65,16 +62,16 @@ def collect_stories(spark: SparkSession, root: str, out: str | None = None) -> D
     return read_jsonl(spark, out, STORIES)
 
 
-def collect_stars(spark: SparkSession, root: str, out: str | None = None, as_of: str | None = None,
+def collect_stars(spark: SparkSession, root: str, out: str | None = None, as_of: str = SNAPSHOT_DAY,
                   days: int = 3) -> DataFrame:
     """The window's star events to the stored star dataset, read back with its declared schema."""
     out = out or workspace(spark, "stars")
     events = read_landed(spark, root, "repo_events")
-    store_stars(spark, events, out, as_of or default_as_of(events), days)
+    store_stars(spark, events, out, as_of, days)
     return read_jsonl(spark, out, STARS)
 
 
-def collect_all(spark: SparkSession, root: str, out_root: str, as_of: str | None = None) -> dict[str, str]:
+def collect_all(spark: SparkSession, root: str, out_root: str, as_of: str = SNAPSHOT_DAY) -> dict[str, str]:
     """Run the three collectors into ``out_root``; returns the dataset folders by table name."""
     folders = {name: f"{out_root}/{name}" for name in ("articles", "stories", "stars")}
     collect_articles(spark, root, folders["articles"])
@@ -91,25 +88,25 @@ def register_feed_tables(spark: SparkSession, root: str, out_root: str | None =
 
 def raw_tag_leaderboard(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Top raw tags, queried through an ``articles`` table declared over the landed article rows."""
-    register_table(spark, "articles", ARTICLES, f"{root.rstrip('/')}/articles.parquet", fmt="parquet")
-    return top_raw_tags(spark, "articles", n)
+    articles = register_table(spark, "articles", ARTICLES, f"{root.rstrip('/')}/articles.parquet", fmt="parquet")
+    return top_raw_tags(spark, articles, n)
 
 
 def story_leaderboard(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Top stories, queried through the ``stories`` table declared over the collected stories."""
     out = workspace(spark, "stories")
     store_stories(spark, read_landed(spark, root, "story_polls"), read_landed(spark, root, "story_items"), out)
-    register_table(spark, "stories", STORIES, out)
-    return top_stories(spark, "stories", n)
+    stories = register_table(spark, "stories", STORIES, out)
+    return top_stories(spark, stories, n)
 
 
-def repo_star_leaderboard(spark: SparkSession, root: str, n: int = 20, as_of: str | None = None) -> DataFrame:
+def repo_star_leaderboard(spark: SparkSession, root: str, n: int = 20, as_of: str = SNAPSHOT_DAY) -> DataFrame:
     """Most-starred repositories of the window, queried through the ``stars`` table over the collected stars."""
     out = workspace(spark, "stars")
     events = read_landed(spark, root, "repo_events")
-    store_stars(spark, events, out, as_of or default_as_of(events))
-    register_table(spark, "stars", STARS, out)
-    return top_starred_repos(spark, "stars", n)
+    store_stars(spark, events, out, as_of)
+    stars = register_table(spark, "stars", STARS, out)
+    return top_starred_repos(spark, stars, n)
 
 
 def upsert_crawl(spark: SparkSession, table_path: str, pages: DataFrame) -> int:

@@ -13,7 +13,7 @@ from tagpulse.session import workspace
 from tagpulse.sources.catalog import register_feed_tables
 
 
-def nightly_batch(spark: SparkSession, root: str, out_root: str | None = None, as_of: str | None = None) -> DataFrame:
+def nightly_batch(spark: SparkSession, root: str, out_root: str | None = None, as_of: str = SNAPSHOT_DAY) -> DataFrame:
     """Collect, declare the tables, store the leaderboards and the report under ``out_root``.
 
     Returns one row per output with its row count. Every output is overwritten, so a rerun gives the

@@ -7,6 +7,8 @@ import os
 from tagpulse.operators import stories as S
 from tagpulse.operators.articles import merge_crawl
 from tagpulse.sources import archive as A
+from tagpulse.plans import collect
+from tagpulse.sources.archive import archive_hour_gaps
 from tagpulse.sources.catalog import register_table
 from tagpulse.sources.files import read_jsonl, write_jsonl
 from tagpulse.sources.pages import normalize_articles, quarantine_pages
@@ -106,6 +108,37 @@ def test_dataset_write_and_table_declaration_rerun(spark, scratch):
     assert write_jsonl(stars, path) == 2
     assert write_jsonl(stars, path) == 2
     for _ in range(2):
-        register_table(spark, "stars", STARS, path)
-    assert spark.sql("SELECT count(*) FROM stars").first()[0] == 2
+        table = register_table(spark, "stars", STARS, path)
+    assert spark.sql("SELECT count(*) FROM " + table).first()[0] == 2
     assert read_jsonl(spark, path, STARS).where("repo IS NULL").count() == 1
+
+
+def test_pages_lose_nothing_to_odd_elements(spark):
+    good = '{"id": 1, "title": "a", "tag_list": ["x", null]}'
+    bodies = {1: f'[{good}, {{"id": 2, "id": 3}}]', 2: f"[{good}] x", 3: '{"error": 1}', 4: '[{"id": 5, "tag_list": ["x", 5]}]',
+              5: "[" + ",".join(['{"id": 7, "title": "%s"}' % ("long " * 200)] * 40_000) + "]"}
+    pages = spark.createDataFrame(list(bodies.items()), "page_id bigint, body string")
+    rows = normalize_articles(pages, keep=("page_id",))
+    small = {(r.page_id, r.id): r.tags for r in rows.where("page_id < 5").collect()}
+    assert small == {(1, 1): ["x", None], (1, 3): None, (4, 5): None}
+    assert rows.where("page_id = 5 AND id = 7").count() == 40_000
+    assert {(r.page_id, r.reason) for r in quarantine_pages(pages).collect()} == {(2, "not_json"), (3, "not_array")}
+
+
+def test_messages_with_trailing_text_are_not_json(spark):
+    records = spark.createDataFrame([(0, 1, bytearray(b'{"id": 1} trailing')), (0, 2, bytearray(b'{"id": 1}'))],
+                                    "partition int, offset bigint, value binary")
+    assert [(r.offset, r.reason) for r in quarantine_messages(records).collect()] == [(1, "not_json")]
+
+
+def test_leaderboard_leaves_other_tables_alone(spark, data_dir):
+    spark.sql("CREATE TABLE IF NOT EXISTS stars USING parquet AS SELECT 1 AS mine")
+    assert collect.repo_star_leaderboard(spark, os.path.join(data_dir, "sf0.001")).count() == 20
+    assert spark.table("stars").collect() == [(1,)]
+    spark.sql("DROP TABLE stars")
+
+
+def test_missing_newest_day_is_reported(spark):
+    files = [(f"2026-01-{day}-{hour}.json.gz",) for day in (29, 30) for hour in range(24)]
+    gaps = archive_hour_gaps(spark, spark.createDataFrame(files, "archive_file string"), "2026-02-01", 3)
+    assert {r.archive_file for r in gaps.collect()} == {f"2026-01-31-{hour}.json.gz" for hour in range(24)}

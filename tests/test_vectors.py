@@ -9,7 +9,7 @@ from tagpulse.operators import clusters as C
 from tagpulse.operators import recommend as R
 from tagpulse.operators import tags as T
 from tagpulse.operators.ann import approx_neighbours
-from tagpulse.operators.embeddings import tag_vectors, train_tag_embeddings
+from tagpulse.operators.embeddings import train_tag_embeddings
 from tagpulse.operators.neighbours import cosine_top_k
 from tagpulse.operators.report import build_report
 from tagpulse.operators.vectors import cooccurrence_vectors, normalize_vectors
@@ -110,8 +110,8 @@ def test_embeddings_vocabulary_and_repeatability(spark):
     rows = [(n, [topics[n % 4][(n + j) % 6] for j in range(3)] + ([None] if n % 5 == 0 else []))
             for n in range(400)] + [(1000, ["rare", "t0_0"])]
     lists = spark.createDataFrame(rows, "id bigint, tags array<string>")
-    v1 = {r.tag: r.vector for r in tag_vectors(train_tag_embeddings(lists, vector_size=10)).collect()}
-    v2 = {r.tag: r.vector for r in tag_vectors(train_tag_embeddings(lists, vector_size=10)).collect()}
+    v1 = {r.tag: r.vector for r in train_tag_embeddings(lists, vector_size=10, shard_rows=150).collect()}
+    v2 = {r.tag: r.vector for r in train_tag_embeddings(lists, vector_size=10, shard_rows=150).collect()}
     assert v1 == v2
     assert set(v1) == {t for topic in topics for t in topic}
     assert all(len(v) == 10 and np.all(np.isfinite(v)) for v in v1.values())
@@ -119,6 +119,24 @@ def test_embeddings_vocabulary_and_repeatability(spark):
         train_tag_embeddings(spark.createDataFrame([(1, ["x", "y"])], "id bigint, tags array<string>"))
 
 
+def test_sharded_embeddings_recover_topics(spark):
+    rng = np.random.default_rng(1)
+    rows = [(n, [f"t{n % 4}_{i}" for i in rng.choice(5, 3, replace=False)]) for n in range(24_000)]
+    vectors = {r.tag: np.array(r.vector) for r in train_tag_embeddings(
+        spark.createDataFrame(rows, "id bigint, tags array<string>"), shard_rows=6000).collect()}
+    for tag, v in vectors.items():
+        near = max((t for t in vectors if t != tag), key=lambda t: v @ vectors[t] / np.linalg.norm(vectors[t]))
+        assert near[:2] == tag[:2]
+
+
+def test_report_writes_a_null_tag(spark):
+    trend = spark.createDataFrame([(1, None, 3)], "rank int, tag string, count bigint")
+    none = spark.createDataFrame([], "seed string, rank int, tag string, similarity double")
+    doc = json.loads(build_report(trend, spark.createDataFrame([("a", 0)], "tag string, cluster int"), none,
+                                  spark.createDataFrame([(1, "a")], "rank int, tag string")).first().report)
+    assert doc["trend"] == [{"tag": None, "count": 3}]
+
+
 def test_report_shape(spark):
     trend = spark.createDataFrame([(1, "a", 5), (2, "b", 3)], "rank int, tag string, count bigint")
     clusters = spark.createDataFrame([("a", 0), ("b", 1)], "tag string, cluster int")
