@@ -34,6 +34,24 @@ def distinct_stargazers(events: DataFrame, event_type: str = STAR_EVENT, rsd: fl
             .agg(F.approx_count_distinct("actor.id", rsd).cast("bigint").alias("stargazers")))
 
 
+def star_velocity(hourly: DataFrame, trailing_hours: int = 72) -> DataFrame:
+    """Each repository's stars in the latest hour beside its hourly average over the hours before.
+
+    ``hourly`` holds ``repo, window_start, stars``. Hours without stars count as 0; hours before the first
+    of all are not counted, and without any hour before the latest the average is 0.
+    """
+    ends = hourly.agg(F.unix_seconds(F.min("window_start")).alias("first"), F.unix_seconds(F.max("window_start")).alias("last")).first()
+    last = ends["last"] or 0
+    hours = min(trailing_hours, (last - (ends["first"] or 0)) // 3600)
+    at = F.unix_seconds("window_start")
+    stars = F.coalesce(F.sum(F.when(at == last, F.col("stars"))), F.lit(0))
+    average = F.coalesce(F.sum(F.when(at < last, F.col("stars"))), F.lit(0)) / F.lit(float(max(1, hours)))
+    return (hourly.where(at >= last - 3600 * trailing_hours).groupBy("repo")
+            .agg(F.max("window_start").alias("window_start"), stars.alias("stars"), average.alias("trailing_average"))
+            .where(F.unix_seconds("window_start") == last).withColumn("rise", F.col("stars") - F.col("trailing_average")))
+
+
+
 # Reference SQL (DuckDB) over the landed ``repo_events`` table.
 _WINDOW = ("(starts_with(archive_file, '2026-01-29-') OR starts_with(archive_file, '2026-01-30-') "
            "OR starts_with(archive_file, '2026-01-31-'))")
@@ -62,3 +80,15 @@ WITH e AS (SELECT strftime(DATE '2026-01-29' + CAST(i // 24 AS INTEGER), '%Y-%m-
                   || '.json.gz' AS archive_file FROM range(72) t(i))
 SELECT archive_file FROM e WHERE archive_file NOT IN (SELECT DISTINCT archive_file FROM repo_events WHERE archive_file IS NOT NULL)
 """
+
+# Reference SQL (DuckDB) over the landed ``repo_events`` table: stars of the latest hour against the three days before.
+REPO_STAR_VELOCITY_SQL = """
+WITH h AS (SELECT repo.name AS repo, date_trunc('hour', CAST(created_at AS TIMESTAMP)) AS window_start, count(*) AS stars
+           FROM repo_events WHERE type = 'WatchEvent' AND repo.name IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL),
+b AS (SELECT min(window_start) AS lo, max(window_start) AS hi FROM h),
+n AS (SELECT hi, least(72, date_diff('hour', lo, hi)) AS hours FROM b),
+t AS (SELECT repo, sum(stars) AS total FROM h, n WHERE window_start < hi AND window_start >= hi - INTERVAL 72 HOUR GROUP BY repo)
+SELECT h.repo, CAST(h.window_start AS TIMESTAMPTZ) AS window_start, h.stars, coalesce(t.total, 0) / greatest(hours, 1) AS trailing_average,
+       h.stars - coalesce(t.total, 0) / greatest(hours, 1) AS rise
+FROM h JOIN n ON h.window_start = n.hi LEFT JOIN t ON t.repo = h.repo
+"""

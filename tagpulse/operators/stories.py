@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions import json as J
@@ -83,6 +83,23 @@ def score_quantiles(stories: DataFrame, accuracy: int = 10000) -> DataFrame:
         "n", *[F.col("q")[i].cast("int").alias(name) for i, name in enumerate(("p50", "p90", "p99"))])
 
 
+def score_history(polls: DataFrame, items: DataFrame, rechecks: DataFrame) -> DataFrame:
+    """The score of a story at each fetch of its item, and its gain since the first fetch that gave one.
+
+    A fetch that both tables hold counts as ``items`` has it. ``first_polled_at`` is the first time any list held the
+    id, null if none did. Fetches whose body is not an object drop out.
+    """
+    fetches = items.select("id", "fetched_at", "body", F.lit(0).alias("source")) \
+        .unionByName(rechecks.select("id", "fetched_at", "body", F.lit(1).alias("source"))) \
+        .groupBy("id", "fetched_at").agg(F.min_by("body", "source").alias("body"))
+    scores = object_bodies(fetches, keep=("id", "fetched_at")) \
+        .select("id", "fetched_at", J.integer_or_default(F.col("v"), "score", 0, "bigint").alias("score"))
+    first_polls = polls.select("polled_at", F.explode("ids").alias("id")).groupBy("id").agg(F.min("polled_at").alias("first_polled_at"))
+    whole = Window.partitionBy("id").orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gain = F.col("score") - F.first("score", ignorenulls=True).over(whole)
+    return scores.join(first_polls, "id", "left").select("id", "fetched_at", "first_polled_at", "score", gain.alias("gain"))
+
+
 # Reference SQL (DuckDB) over the landed ``story_polls`` table.
 MERGE_STORY_IDS_SQL = """
 SELECT DISTINCT id FROM (SELECT unnest(ids) AS id FROM story_polls WHERE list IN ('top', 'new', 'best'))

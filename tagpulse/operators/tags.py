@@ -99,6 +99,22 @@ def weekly_tag_counts(clean_lists: DataFrame, published_col: str = "published_at
             .groupBy("week_start", "tag").agg(F.count(F.lit(1)).alias("count")))
 
 
+def weekly_change(weekly: DataFrame, popular: DataFrame) -> DataFrame:
+    """Each popular tag's count in a week beside that of the week before: ``tag, week_start, count, previous, change``.
+
+    A tag that vanishes has one row with count 0. In the earliest week of ``weekly`` nothing is known of the
+    week before, so ``previous`` and ``change`` are null there.
+    """
+    weeks = weekly.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).first()
+    own = weekly.join(popular.select("tag"), "tag", "left_semi")
+    now = own.select("tag", "week_start", "count", F.lit(0).cast("long").alias("previous"))
+    later = own.select("tag", F.date_add("week_start", 7).alias("week_start"), F.lit(0).cast("long").alias("count"), F.col("count").alias("previous"))
+    both = now.unionByName(later.where(F.col("week_start") <= F.lit(weeks["last"]))).groupBy("tag", "week_start") \
+        .agg(F.sum("count").alias("count"), F.sum("previous").alias("previous"))
+    previous = F.when(F.col("week_start") > F.lit(weeks["first"]), F.col("previous"))
+    return both.select("tag", "week_start", "count", previous.alias("previous"), (F.col("count") - previous).alias("change"))
+
+
 def heavy_hitters(articles: DataFrame, share: float = 0.001, slack: float = 0.05) -> DataFrame:
     """Raw tags making up at least ``share`` of all non-null tag occurrences, with their counts.
 
@@ -151,3 +167,16 @@ t AS (SELECT CAST(TRY_CAST(published_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DA
 SELECT CAST(d - CAST(isodow(d) - 1 AS INTEGER) AS DATE) AS week_start, tag, count(*) AS count
 FROM t WHERE tag IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2
 """
+
+# Reference SQL (DuckDB) over the landed ``articles`` table: weekly counts of the popular tags beside the week before.
+TAG_TREND_CHANGE_SQL = f"""
+WITH w AS ({WEEKLY_TAG_COUNTS_SQL}), f AS ({CLEAN_TAG_FREQUENCY_SQL}),
+p AS (SELECT tag FROM f WHERE tag IS NOT NULL ORDER BY "count" DESC, tag LIMIT 100),
+k AS (SELECT tag, week_start FROM w UNION SELECT tag, CAST(week_start + INTERVAL 7 DAY AS DATE) FROM w),
+j AS (SELECT k.tag, k.week_start, CAST(coalesce(a."count", 0) AS BIGINT) AS "count",
+             CASE WHEN k.week_start > (SELECT min(week_start) FROM w) THEN CAST(coalesce(b."count", 0) AS BIGINT) END AS previous
+      FROM k LEFT JOIN w a ON a.tag = k.tag AND a.week_start = k.week_start
+             LEFT JOIN w b ON b.tag = k.tag AND b.week_start = k.week_start - INTERVAL 7 DAY
+      WHERE k.tag IN (SELECT tag FROM p) AND k.week_start <= (SELECT max(week_start) FROM w))
+SELECT tag, week_start, "count", previous, "count" - previous AS change FROM j
+"""

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tagpulse.operators import stars as S
 from tagpulse.plans.collect import SNAPSHOT_DAY
 from tagpulse.sources.archive import archive_hour_gaps as hour_gaps, event_window
+from tagpulse.session import cut_lineage
 from tagpulse.sources.files import read_landed
+from tagpulse.streaming.stars import hourly_star_counts
 
 
 def _window(spark: SparkSession, root: str, as_of: str, days: int) -> DataFrame:
@@ -39,3 +41,8 @@ def daily_repo_stars(spark: SparkSession, root: str, as_of: str = SNAPSHOT_DAY,
 def approx_distinct_stargazers(spark: SparkSession, root: str, as_of: str = SNAPSHOT_DAY, days: int = 3) -> DataFrame:
     """Estimated distinct users starring each repository in the window."""
     return S.distinct_stargazers(_window(spark, root, as_of, days))
+
+
+def repo_star_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Stars per repository in the latest hour against the average of the three days before, to spot rising ones."""
+    return S.star_velocity(cut_lineage(hourly_star_counts(read_landed(spark, root, "repo_events"))))

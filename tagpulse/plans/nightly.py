@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators.leaderboards import top_raw_tags, top_starred_repos, top_stories
 from tagpulse.operators.report import build_report, write_report
-from tagpulse.plans.collect import collect_all
+from tagpulse.plans.collect import SNAPSHOT_DAY, collect_all
 from tagpulse.plans.learned import TagAnalysis
 from tagpulse.session import workspace
-from tagpulse.sources.catalog import register_feed_tables
+from tagpulse.sources.catalog import DATABASE, register_feed_tables
 
 
 def nightly_batch(spark: SparkSession, root: str, out_root: str | None = None, as_of: str = SNAPSHOT_DAY) -> DataFrame:
@@ -23,15 +23,15 @@ def nightly_batch(spark: SparkSession, root: str, out_root: str | None = None, a
     folders = collect_all(spark, root, out_root, as_of)
     counts = register_feed_tables(spark, folders).collect()
     outputs = {
-        "raw_tag_leaderboard": top_raw_tags(spark),
-        "story_leaderboard": top_stories(spark),
-        "repo_star_leaderboard": top_starred_repos(spark),
+        "raw_tag_leaderboard": top_raw_tags(spark, f"{DATABASE}.articles"),
+        "story_leaderboard": top_stories(spark, f"{DATABASE}.stories"),
+        "repo_star_leaderboard": top_starred_repos(spark, f"{DATABASE}.stars"),
     }
     summary = [(f"table:{r['table_name']}", int(r["row_count"])) for r in counts]
     for name, df in outputs.items():
         df.write.mode("overwrite").json(f"{out_root}/{name}")
         summary.append((name, spark.read.json(f"{out_root}/{name}").count()))
-    analysis = TagAnalysis(spark.table("articles"))
+    analysis = TagAnalysis(spark.table(f"{DATABASE}.articles"))
     report = build_report(analysis.trend(), analysis.clusters(), analysis.recommendations(), analysis.seeds())
     write_report(report, f"{out_root}/dashboard")
     summary.append(("dashboard", spark.read.text(f"{out_root}/dashboard").count()))

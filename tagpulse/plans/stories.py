@@ -34,3 +34,8 @@ def encode_story_messages(spark: SparkSession, root: str) -> DataFrame:
 def approx_story_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of the collected stories' scores."""
     return S.score_quantiles(collect_stories(spark, root))
+
+
+def story_score_history(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of every landed item fetch, first or repeated, to measure how stories gain after being polled."""
+    return S.score_history(*(read_landed(spark, root, name) for name in ("story_polls", "story_items", "story_rechecks")))

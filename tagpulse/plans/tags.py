@@ -73,6 +73,11 @@ def weekly_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     return T.weekly_tag_counts(T.clean_tag_lists(_articles(spark, root), keep=("id", "published_at")))
 
 
+def tag_trend_change(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """Week-over-week change of the ``n`` most popular tags, to show which technologies rise and fall."""
+    return T.weekly_change(cut_lineage(weekly_tag_counts(spark, root)), T.popular_tags(_freq(spark, root), n))
+
+
 def approx_tag_heavy_hitters(spark: SparkSession, root: str, share: float = 0.001) -> DataFrame:
     """Raw tags holding at least ``share`` of all tag occurrences, with counts."""
     return T.heavy_hitters(_articles(spark, root), share)

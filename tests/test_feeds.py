@@ -142,3 +142,12 @@ def test_missing_newest_day_is_reported(spark):
     files = [(f"2026-01-{day}-{hour}.json.gz",) for day in (29, 30) for hour in range(24)]
     gaps = archive_hour_gaps(spark, spark.createDataFrame(files, "archive_file string"), "2026-02-01", 3)
     assert {r.archive_file for r in gaps.collect()} == {f"2026-01-31-{hour}.json.gz" for hour in range(24)}
+
+
+def test_score_history_gains_from_the_first_known_score(spark):
+    items = spark.createDataFrame([(1, 10, '{"score": null}'), (1, 20, '{"score": 5}'), (2, 10, "null"), (3, 10, "{}")], "id bigint, t bigint, body string")
+    again = spark.createDataFrame([(1, 20, '{"score": 9}'), (1, 30, '{"score": 4}'), (1, 30, '{"score": 4}')], "id bigint, t bigint, body string")
+    polls = spark.createDataFrame([(15, [1, 2]), (5, [None, 1])], "t bigint, ids array<bigint>").selectExpr("timestamp_seconds(t) polled_at", "ids")
+    timed = [t.selectExpr("id", "timestamp_seconds(t) fetched_at", "body") for t in (items, again)]
+    rows = S.score_history(polls, *timed).selectExpr("id", "unix_seconds(fetched_at)", "unix_seconds(first_polled_at)", "score", "gain").collect()
+    assert sorted(map(tuple, rows)) == [(1, 10, 5, None, None), (1, 20, 5, 5, 0), (1, 30, 5, 4, -1), (3, 10, None, 0, 0)]
