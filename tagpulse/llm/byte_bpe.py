@@ -23,7 +23,7 @@ from tagpulse.llm import text as X
 #: How the rank files' public tokenizers cut a text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a chunk, except that a longer document is not divided.
-CHUNK = 10_000_000
+CHUNK = 12_000_000
 
 _MOVED = "chunk long, part long, words binary, ids binary, gaps binary, doc_ids array<long>, sizes array<long>"
 
@@ -39,13 +39,25 @@ def read_ranks(spark, path: str) -> dict[bytes, int]:
 
 
 def _pack(array: np.ndarray) -> bytes:
+    """An array of numbers, compressed: a byte for each, and those of 255 and more again in full."""
+    large = array >= 255
+    return _fields(_planes(np.where(large, 255, array)), _planes(array[large]))
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    small, large = map(_from_planes, _split(data))
+    small[small == 255] = large
+    return small
+
+
+def _planes(array: np.ndarray) -> bytes:
     """An array in the smallest unsigned type that holds it, byte planes apart, compressed."""
     kind = np.min_scalar_type(int(array.max()) if len(array) else 0)
     planes = np.ascontiguousarray(array.astype(kind)).view(np.uint8).reshape(len(array), kind.itemsize).T.tobytes()
     return b"%c" % kind.itemsize + len(array).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpack(data: bytes) -> np.ndarray:
+def _from_planes(data: bytes) -> np.ndarray:
     width, n = data[0], int.from_bytes(data[1:9], "little")
     planes = np.frombuffer(pa.decompress(data[9:], width * n, "zstd"), np.uint8)
     return np.ascontiguousarray(planes.reshape(width, n).T).view(f"<u{width}").ravel().astype(np.int64)

@@ -25,6 +25,8 @@ from tagpulse.session import cut_lineage, workspace
 BANDS, BAND_PERMUTATIONS = 32, 3
 #: Bits of the table that tells which documents are worth a second look; a fixed size of 1 MiB.
 FILTER_BITS = 1 << 23
+#: Slots in which the frequencies of shingles are counted.
+RARITY_SLOTS = 1 << 20
 
 _RNG = np.random.default_rng(5)
 _FACTORS = _RNG.integers(1, 2**63, (BANDS * BAND_PERMUTATIONS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -160,11 +162,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     if not buckets.isEmpty():
         _sets_of(docs, roots, width).write.parquet(f"{home}/sets")
         sets = spark.read.parquet(f"{home}/sets")
+        rare, at_once = None, 4
         while True:
             links = cut_lineage(_linked(_candidates(buckets, percent), sets, percent))
             if not links.isEmpty():
                 roots = _merged(roots, links)
-            buckets = cut_lineage(_next_turn(buckets.where("NOT turn").drop("root", "turn").join(roots, "node")))
+            if rare is None:
+                _rarest(sets, percent).write.parquet(f"{home}/rare")
+                rare = spark.read.parquet(f"{home}/rare")
+            rest = _next_turn(buckets.where("NOT turn").select("band", "node", "n", "bands").join(roots, "node"), at_once)
+            at_once = 256
+            buckets = cut_lineage(rest.join(rare, "node"))
             if buckets.isEmpty():
                 break
     nodes = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -176,16 +184,47 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 def _candidates(buckets: DataFrame, percent: int) -> DataFrame:
     """Pairs of a document whose turn it is and any other in its bucket, unless they are connected already,
-    differ too much in size, or meet in an earlier band too."""
-    other = buckets.select(*[F.col(c).alias(f"{c}_2") for c in ("band", "node", "n", "bands", "root", "turn")])
+    differ too much in size, meet in an earlier band too, or, once these are known, have no ``rare`` shingle in common."""
+    other = buckets.select(*[F.col(c).alias(f"{c}_2") for c in buckets.columns])
     near = F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent
     once = ~F.col("turn_2") | (F.col("node") < F.col("node_2"))
     first = F.element_at(F.array_intersect("bands", "bands_2"), 1) == F.col("band")
+    if "rare" in buckets.columns:
+        first = F.arrays_overlap("rare", "rare_2") & first
     pairs = buckets.where("turn").join(
         other, (F.col("band") == F.col("band_2")) & (F.col("root") != F.col("root_2")) & near & once & first)
     return pairs.select(F.col("node").alias("a"), F.col("node_2").alias("b"))
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles (``rare``) of every set, so many that two similar sets must share one of them.
+
+    Copies of one text share its common shingles and differ in rare ones, so this tells those that have
+    drifted too far apart without comparing whole sets. Frequencies are kept by hash slot, in a table of fixed size.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RARITY_SLOTS, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column(0).flatten().to_numpy() % RARITY_SLOTS, minlength=RARITY_SLOTS)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+
+    found = sets.select("items").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    counts[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def pick(column: pa.Array) -> list[pa.Array]:
+        rows = []
+        for value in column:
+            items = value.values.to_numpy()
+            order = np.lexsort((items, shared.value[items % RARITY_SLOTS]))
+            rows.append(items[order[:len(items) + 1 + -percent * len(items) // 100]])
+        return [X.list_array(rows, pa.int64())]
+
+    return X.add_columns(sets, ["node"], pick, "rare array<bigint>", ("items",))
+
+
 def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     """``roots`` (``node``, ``root``) after joining the components that new links connect."""
     ends = [roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab"]
@@ -194,7 +233,7 @@ def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     return cut_lineage(roots.join(moved, "root", "left").select("node", F.coalesce("target", "root").alias("root")))
 
 
-def _next_turn(buckets: DataFrame, at_once: int = 64) -> DataFrame:
+def _next_turn(buckets: DataFrame, at_once: int) -> DataFrame:
     """The buckets that still hold several components, with about ``at_once`` documents whose turn is next.
 
     Only documents outside the bucket's largest component need a turn: with all of them done, nothing
