@@ -23,7 +23,7 @@ from tagpulse.llm import text as X
 #: How the rank files' public tokenizers cut a text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a chunk, except that a longer document is not divided.
-CHUNK = 12_000_000
+CHUNK = 11_000_000
 
 _MOVED = "chunk long, part long, words binary, ids binary, gaps binary, doc_ids array<long>, sizes array<long>"
 
@@ -85,10 +85,12 @@ def _rows(*rows: dict) -> pa.RecordBatch:
 def _words_of_chunks(parts: int):
     """Cut texts into pre-tokens; for each chunk, give a row for every word owner and one for the documents."""
     def chunk_rows(number: int, doc_ids: list, sizes: list[int], words: dict[int, str], hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        distinct, order, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_inverse=True, return_counts=True)
+        tokens = np.concatenate([np.zeros(0, np.uint64), *hashes])
+        hashes.clear()
+        distinct, order, times = np.unique(tokens, return_inverse=True, return_counts=True)
         order = order.astype(np.int32)
         owner = (distinct % np.uint64(parts)).astype(np.int32)
-        texts = [words[h].encode() for h in distinct.tolist()]
+        texts = [words.pop(h).encode() for h in distinct.tolist()]
         counts = times.tolist()
         # Frequent words get small numbers and rare ones stand in order, which compresses best.
         by_owner = np.array(sorted(range(len(texts)), key=lambda i: (-counts[i], texts[i])), np.int32)
