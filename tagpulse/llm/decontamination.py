@@ -126,7 +126,7 @@ def _document_counts(docs: DataFrame, index) -> dict[int, int]:
         some = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(index.value.hashes[some].view(np.int64)), pa.array(counts[some])], names=["h", "n"])
 
-    found = docs.select("text").mapInArrow(run, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).toPandas()
+    found = X.to_numpy(docs.select("text").mapInArrow(run, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")))
     return dict(zip(found["h"].tolist(), found["n"].tolist()))
 
 
@@ -143,8 +143,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 10, keep: tup
     out = docs.select(*keep, "text", F.lit(0).cast("long").alias("n_words"),
                       F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<string>").alias("item_ids"))
     for number in range(blocks):
-        pairs = windows.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == number).toPandas()
-        if len(pairs):
+        pairs = X.to_numpy(windows.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == number))
+        if len(pairs["item_id"]):
             index = WindowIndex(pairs["item_id"].tolist(), [list(w) for w in pairs["words"]], width)
             shared = docs.sparkSession.sparkContext.broadcast(index)
             index.keep_rarest(_document_counts(docs, shared))

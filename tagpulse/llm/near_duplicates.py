@@ -94,11 +94,11 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
     The nodes travel as a bit table of fixed size: a chance hit there costs a row, never a result.
     """
-    words = nodes.select(F.pmod("node", F.lit(FILTER_BITS)).alias("slot")) \
-        .selectExpr("slot div 64 AS i", "shiftleft(1L, int(slot % 64)) AS bit") \
-        .groupBy("i").agg(F.bit_or("bit").alias("bits")).toPandas()
+    words = X.to_numpy(nodes.select(F.pmod("node", F.lit(FILTER_BITS)).alias("slot"))
+                       .selectExpr("slot div 64 AS i", "shiftleft(1L, int(slot % 64)) AS bit")
+                       .groupBy("i").agg(F.bit_or("bit").alias("bits")))
     table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[words["i"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table[words["i"]] = words["bits"]
     wanted = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,9 +209,9 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
         slots = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
 
-    found = sets.select("items").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    found = X.to_numpy(sets.select("items").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")))
     counts = np.zeros(RARITY_SLOTS, np.int64)
-    counts[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    counts[found["slot"]] = found["n"]
     shared = sets.sparkSession.sparkContext.broadcast(counts)
 
     def pick(column: pa.Array) -> list[pa.Array]:

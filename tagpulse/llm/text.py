@@ -145,6 +145,12 @@ def add_columns(docs: DataFrame, keep: list[str], compute: Callable[..., list],
     return inputs.mapInArrow(run, T.StructType(kept.fields + T.StructType.fromDDL(fields).fields))
 
 
+def to_numpy(table: DataFrame) -> dict[str, np.ndarray]:
+    """The columns of a small table, brought to the driver as Arrow buffers and never as a Python object for each value."""
+    found = table.toArrow()
+    return {name: found[name].to_numpy() for name in found.column_names}
+
+
 def list_array(rows: list, kind: pa.DataType) -> pa.Array:
     """A list column from one NumPy array for each row."""
     ends = np.cumsum([0, *map(len, rows)])

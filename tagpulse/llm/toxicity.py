@@ -120,14 +120,14 @@ def _tables(ratios: DataFrame) -> dict[bool, tuple[np.ndarray, np.ndarray]]:
         return [pa.array(_slot(column.to_numpy()))]
 
     slotted = X.add_columns(ratios, ["run", "seen", "ratio", "n"], place, "slot long", ("run",))
-    best = slotted.groupBy("seen", "slot").agg(F.max(F.struct("n", "run", "ratio")).alias("m")) \
-        .select("seen", "slot", "m.run", F.col("m.ratio").cast("float").alias("ratio")).toPandas()
+    best = X.to_numpy(slotted.groupBy("seen", "slot").agg(F.max(F.struct("n", "run", "ratio")).alias("m"))
+                      .select("seen", "slot", "m.run", F.col("m.ratio").cast("float").alias("ratio")))
     tables = {}
     for seen in (True, False):
-        part = best[best["seen"] == seen]
+        part = best["seen"] == seen
         keys, values = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS, np.float32)
-        keys[part["slot"]] = part["run"]
-        values[part["slot"]] = part["ratio"]
+        keys[best["slot"][part]] = best["run"][part]
+        values[best["slot"][part]] = best["ratio"][part]
         tables[seen] = keys, values
     return tables
 
@@ -162,9 +162,9 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
     runs = cut_lineage(_run_counts(docs.select("doc_id", "text").join(marks.where("NOT held"), "doc_id")))
     tables = docs.sparkSession.sparkContext.broadcast(_tables(_log_ratios(runs)))
-    bins = with_ratio(docs, tables, ("doc_id",)).join(marks.where("held"), "doc_id") \
-        .groupBy(F.round("ratio", 2).alias("x"), "toxic").count().toPandas()
-    x, y, n = bins["x"].to_numpy(float), bins["toxic"].to_numpy(float), bins["count"].to_numpy(float)
+    bins = X.to_numpy(with_ratio(docs, tables, ("doc_id",)).join(marks.where("held"), "doc_id")
+                      .groupBy(F.round("ratio", 2).alias("x"), "toxic").count())
+    x, y, n = (bins[name].astype(float) for name in ("x", "toxic", "count"))
     if len(set(y)) < 2:
         return ToxicityModel(tables)
     n = n / np.where(y == 1, n[y == 1].sum(), n[y == 0].sum())
