@@ -25,8 +25,8 @@ from tagpulse.session import cut_lineage, workspace
 BANDS, BAND_PERMUTATIONS = 32, 3
 #: Bits of the table that tells which documents are worth a second look; a fixed size of 1 MiB.
 FILTER_BITS = 1 << 23
-#: Slots in which the frequencies of shingles are counted.
-RARITY_SLOTS = 1 << 20
+#: Bits in the outline of a set, which tells how many shingles two sets cannot share.
+OUTLINE_BITS = 2048
 
 _RNG = np.random.default_rng(5)
 _FACTORS = _RNG.integers(1, 2**63, (BANDS * BAND_PERMUTATIONS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -48,6 +48,13 @@ def set_id(hashes: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def outline(hashes: np.ndarray) -> np.ndarray:
+    """The hash slots that a set's shingles fill, as signed 64-bit words."""
+    filled = np.zeros(OUTLINE_BITS, bool)
+    filled[hashes % np.uint64(OUTLINE_BITS)] = True
+    return np.packbits(filled).view(np.int64)
+
+
 def band_keys(hashes: np.ndarray) -> np.ndarray:
     """One key for each band, made of the extreme values under the band's permutations."""
     low = np.full(len(_FACTORS), 2**64 - 1, np.uint64)
@@ -90,7 +97,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """The full sets (``node``, ``items``) of the given nodes; a few others may be among them.
+    """The full sets (``node``, ``items``, ``outline``) of the given nodes; a few others may be among them.
 
     The nodes travel as a bit table of fixed size: a chance hit there costs a row, never a result.
     """
@@ -104,13 +111,12 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, seen = wanted.value, set()
         for batch in batches:
-            nodes, sets = [], []
+            nodes, sets, outlines = [], [], []
 
             def made() -> pa.RecordBatch:
-                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                items = np.concatenate([np.zeros(0, np.int64), *sets])
-                return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(items))], names=["node", "items"])
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(nodes, pa.int64()), X.list_array(sets, pa.int64()), X.list_array(outlines, pa.int64())],
+                    names=["node", "items", "outline"])
 
             for view in X.utf8_views(batch.column(0)):
                 hashes = shingle_set(view, width)
@@ -120,12 +126,13 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
                     seen.add(node)
                     nodes.append(node)
                     sets.append(hashes.view(np.int64))
+                    outlines.append(outline(hashes))
                     if sum(map(len, sets[-64:])) > 1 << 17 or len(sets) >= 512:
                         yield made()
-                        nodes, sets = [], []
+                        nodes, sets, outlines = [], [], []
             yield made()
 
-    return docs.select("text").mapInArrow(run, "node long, items array<long>").dropDuplicates(["node"])
+    return docs.select("text").mapInArrow(run, "node long, items array<long>, outline array<long>").dropDuplicates(["node"])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -155,24 +162,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     keys = signed.where("n_shingles > 0").dropDuplicates(["node"]) \
         .select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    meeting = keys.join(shared, "band").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("band", "low"))).alias("meets"))
-    buckets = cut_lineage(meeting.select("node", "n", F.col("meets.band").alias("bands"), F.explode("meets").alias("m")).select(
-        F.col("m.band").alias("band"), "node", "n", "bands", F.col("node").alias("root"), (F.col("node") == F.col("m.low")).alias("turn")))
-    roots = buckets.select("node", "root").distinct()
-    if not buckets.isEmpty():
+    meeting = cut_lineage(keys.join(shared, "band").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("band", "low"))).alias("meets")))
+    roots = meeting.select("node", F.col("node").alias("root"))
+    if not meeting.isEmpty():
         _sets_of(docs, roots, width).write.parquet(f"{home}/sets")
         sets = spark.read.parquet(f"{home}/sets")
-        rare, at_once = None, 4
+        meeting.select("node", "n", F.col("meets.band").alias("bands")).join(sets.select("node", "outline"), "node").write.parquet(f"{home}/profiles")
+        profiles = spark.read.parquet(f"{home}/profiles")
+        buckets = meeting.select("node", F.explode("meets").alias("m")).select(
+            F.col("m.band").alias("band"), "node", F.col("node").alias("root"), (F.col("node") == F.col("m.low")).alias("turn"))
+        at_once = 4
         while True:
-            links = cut_lineage(_linked(_candidates(buckets, percent), sets, percent))
+            links = cut_lineage(_linked(_candidates(buckets.join(profiles, "node"), percent), sets, percent))
             if not links.isEmpty():
                 roots = _merged(roots, links)
-            if rare is None:
-                _rarest(sets, percent).write.parquet(f"{home}/rare")
-                rare = spark.read.parquet(f"{home}/rare")
-            rest = _next_turn(buckets.where("NOT turn").select("band", "node", "n", "bands").join(roots, "node"), at_once)
+            buckets = cut_lineage(_next_turn(buckets.where("NOT turn").select("band", "node").join(roots, "node"), at_once))
             at_once = 256
-            buckets = cut_lineage(rest.join(rare, "node"))
             if buckets.isEmpty():
                 break
     nodes = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -184,47 +189,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 def _candidates(buckets: DataFrame, percent: int) -> DataFrame:
     """Pairs of a document whose turn it is and any other in its bucket, unless they are connected already,
-    differ too much in size, meet in an earlier band too, or, once these are known, have no ``rare`` shingle in common."""
+    meet in an earlier band too, or cannot be similar enough by their sizes and outlines.
+
+    A slot that only one of two outlines fills stands for at least one shingle that the other set lacks, so
+    copies that have drifted too far apart are ruled out without fetching their sets, and no link is lost.
+    """
     other = buckets.select(*[F.col(c).alias(f"{c}_2") for c in buckets.columns])
     near = F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent
     once = ~F.col("turn_2") | (F.col("node") < F.col("node_2"))
     first = F.element_at(F.array_intersect("bands", "bands_2"), 1) == F.col("band")
-    if "rare" in buckets.columns:
-        first = F.arrays_overlap("rare", "rare_2") & first
+    differing = F.aggregate(F.zip_with("outline", "outline_2", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda done, n: done + n)
+    similar = (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("n_2"))
     pairs = buckets.where("turn").join(
-        other, (F.col("band") == F.col("band_2")) & (F.col("root") != F.col("root_2")) & near & once & first)
+        other, (F.col("band") == F.col("band_2")) & (F.col("root") != F.col("root_2")) & near & once & first & similar)
     return pairs.select(F.col("node").alias("a"), F.col("node_2").alias("b"))
 
 
-def _rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest shingles (``rare``) of every set, so many that two similar sets must share one of them.
-
-    Copies of one text share its common shingles and differ in rare ones, so this tells those that have
-    drifted too far apart without comparing whole sets. Frequencies are kept by hash slot, in a table of fixed size.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(RARITY_SLOTS, np.int64)
-        for batch in batches:
-            counts += np.bincount(batch.column(0).flatten().to_numpy() % RARITY_SLOTS, minlength=RARITY_SLOTS)
-        slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
-
-    found = X.to_numpy(sets.select("items").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")))
-    counts = np.zeros(RARITY_SLOTS, np.int64)
-    counts[found["slot"]] = found["n"]
-    shared = sets.sparkSession.sparkContext.broadcast(counts)
-
-    def pick(column: pa.Array) -> list[pa.Array]:
-        rows = []
-        for value in column:
-            items = value.values.to_numpy()
-            order = np.lexsort((items, shared.value[items % RARITY_SLOTS]))
-            rows.append(items[order[:len(items) + 1 + -percent * len(items) // 100]])
-        return [X.list_array(rows, pa.int64())]
-
-    return X.add_columns(sets, ["node"], pick, "rare array<bigint>", ("items",))
-
-
 def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     """``roots`` (``node``, ``root``) after joining the components that new links connect."""
     ends = [roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab"]
@@ -243,4 +223,4 @@ def _next_turn(buckets: DataFrame, at_once: int) -> DataFrame:
     whole = parts.groupBy("band").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("rows")) \
         .select("band", F.col("main.root").alias("main"), (F.col("rows") - F.col("main.size")).alias("outside")).where("outside > 0")
     turn = (F.col("root") != F.col("main")) & (F.pmod(F.xxhash64("node", "outside"), F.col("outside")) < at_once)
-    return buckets.join(whole, "band").select("band", "node", "n", "bands", "root", turn.alias("turn"))
+    return buckets.join(whole, "band").select("band", "node", "root", turn.alias("turn"))
