@@ -25,8 +25,6 @@ from tagpulse.llm.decontamination import WORD_BYTES
 from tagpulse.session import cut_lineage
 
 ORDER, DISCOUNT = 5, 0.75
-#: Slots of the table sent to the tasks. Its size is fixed; runs that share a slot leave it to the most frequent.
-SLOTS = 1 << 21
 
 
 def byte_runs(view: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,8 +46,34 @@ def byte_runs(view: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[counted], np.flatnonzero(begins[counted])
 
 
-def _slot(runs: np.ndarray) -> np.ndarray:
-    return (X.mix(runs.astype(np.uint64)) % np.uint64(SLOTS)).astype(np.int64)
+class RunTable:
+    """The ratio of every run it is made from, whatever their number.
+
+    A run stands in the first free place from its slot on. There are twice as many slots as runs.
+    """
+
+    def __init__(self, runs: np.ndarray, ratios: np.ndarray):
+        self.slots = 2 * len(runs) + 1
+        slot, steps = self._slot(runs), np.arange(len(runs))
+        order = np.argsort(slot)
+        places = np.maximum.accumulate(slot[order] - steps) + steps
+        size = max(self.slots, int(places.max(initial=0)) + 2)
+        self.runs, self.ratios = np.full(size, -1, np.int64), np.zeros(size, np.float32)
+        self.runs[places], self.ratios[places] = runs[order], ratios[order]
+
+    def _slot(self, runs: np.ndarray) -> np.ndarray:
+        return (X.mix(runs.astype(np.uint64)) % np.uint64(self.slots)).astype(np.int64)
+
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ratio of each run, 0 for those that the table does not hold, and the positions of these."""
+        places = self._slot(runs)
+        found = self.runs[places]
+        left = np.flatnonzero((found != runs) & (found >= 0))
+        while len(left):
+            places[left] += 1
+            found = self.runs[places[left]]
+            left = left[(found != runs[left]) & (found >= 0)]
+        return self.ratios[places], np.flatnonzero(self.runs[places] < 0)
 
 
 def _run_counts(texts: DataFrame) -> DataFrame:
@@ -98,9 +122,8 @@ def _log_ratios(runs: DataFrame) -> DataFrame:
     joined = runs.withColumn("context", F.shiftright("run", 8)).join(contexts, "context") \
         .withColumn("tail", F.col("run").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1))).join(shared, "tail")
     own = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"all_{c}"), F.lit(1)) + weight[c] * F.col("p") for c in "to"}
-    return joined.select("run", F.lit(True).alias("seen"), F.log(own["t"] / own["o"]).alias("ratio"), (F.col("t") + F.col("o")).alias("n")) \
-        .unionByName(contexts.select(F.col("context").alias("run"), F.lit(False).alias("seen"), F.log(weight["t"] / weight["o"]).alias("ratio"),
-                                     (F.col("all_t") + F.col("all_o")).alias("n")))
+    return joined.select("run", F.lit(True).alias("seen"), F.log(own["t"] / own["o"]).alias("ratio")) \
+        .unionByName(contexts.select(F.col("context").alias("run"), F.lit(False).alias("seen"), F.log(weight["t"] / weight["o"]).alias("ratio")))
 
 
 @dataclass(frozen=True)
@@ -114,22 +137,10 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-(F.lit(self.slope) * ratio + F.lit(self.offset))))
 
 
-def _tables(ratios: DataFrame) -> dict[bool, tuple[np.ndarray, np.ndarray]]:
-    """Runs and ratios by slot, for runs and for contexts."""
-    def place(column: pa.Array) -> list[pa.Array]:
-        return [pa.array(_slot(column.to_numpy()))]
-
-    slotted = X.add_columns(ratios, ["run", "seen", "ratio", "n"], place, "slot long", ("run",))
-    best = X.to_numpy(slotted.groupBy("seen", "slot").agg(F.max(F.struct("n", "run", "ratio")).alias("m"))
-                      .select("seen", "slot", "m.run", F.col("m.ratio").cast("float").alias("ratio")))
-    tables = {}
-    for seen in (True, False):
-        part = best["seen"] == seen
-        keys, values = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS, np.float32)
-        keys[best["slot"][part]] = best["run"][part]
-        values[best["slot"][part]] = best["ratio"][part]
-        tables[seen] = keys, values
-    return tables
+def _tables(ratios: DataFrame) -> dict[bool, RunTable]:
+    """Lookup tables of all runs (true) and of all contexts (false)."""
+    found = X.to_numpy(ratios.select("seen", "run", F.col("ratio").cast("float").alias("ratio")))
+    return {seen: RunTable(found["run"][found["seen"] == seen], found["ratio"][found["seen"] == seen]) for seen in (True, False)}
 
 
 def worst_word(view: np.ndarray, tables: dict) -> float:
@@ -137,12 +148,8 @@ def worst_word(view: np.ndarray, tables: dict) -> float:
     runs, begins = byte_runs(view)
     if not len(begins):
         return -1.0
-    (keys, values), (context_keys, context_values) = tables[True], tables[False]
-    slot, contexts = _slot(runs), runs >> 8
-    ratios = values[slot]
-    new = np.flatnonzero(keys[slot] != runs)
-    slot = _slot(contexts[new])
-    ratios[new] = np.where(context_keys[slot] == contexts[new], context_values[slot], 0)
+    ratios, new = tables[True].find(runs)
+    ratios[new] = tables[False].find(runs[new] >> 8)[0]
     lengths = np.diff(begins, append=len(runs))
     return float((np.add.reduceat(ratios, begins) / lengths).max())
 
