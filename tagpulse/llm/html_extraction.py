@@ -1,9 +1,10 @@
 """Main text of web pages from a stream of parser events.
 
 A page is read as lines, one for each block of text, and no tree is built. A line's ratio of text to tags is high in
-prose and low in menus. The ratios are smoothed over neighbouring lines and split into two clusters; the
-innermost element that holds most of the text of the upper cluster is the content region. All of its
-lines are kept, short ones too, except those inside elements that are boilerplate by their kind or name.
+prose and low in menus. The ratios are smoothed over neighbouring lines and split into two clusters, the upper
+being prose. The content region is the innermost element that holds every article with prose or, on pages whose prose
+mostly stands outside articles, all prose. All of its lines are kept, short ones too, except those inside
+elements that are boilerplate by their kind or name.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ NAMES = re.compile(r"""(?:(?:site|page|global|main|top|bottom|left|right)[-_]?)?
     (?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo(?:tion)?|sidebar|side|menu|nav|navbar|navigation|footer|header|masthead
     |breadcrumbs?|comments?|replies|disqus|cookies?|consent|notices?|alert|newsletter|subscribe|signup|share|sharing|social
     |related|recommended|widget|popup|modal|login|pagination|pager)(?:[-_].*)?""", re.X | re.I)
-#: Share of the prose that the content region holds.
+#: Elements that hold a whole piece of content, its headline and all sections included.
+WHOLE = ("article", "main")
+#: Share of the prose in such elements from which on they alone tell where the content is.
 MOST = 0.6
 
 
@@ -39,6 +42,8 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.parents, self.stack = [0], [("", 0, False)]
+        #: For each element, the outermost article or main element around it, or 0.
+        self.wholes = [0]
         self.texts, self.tags, self.places = [], [], []
         self.pieces, self.count = [], 0
 
@@ -61,7 +66,9 @@ class PageLines(HTMLParser):
         self.end_line()
         self.count = 1
         if tag not in VOID and (hidden or tag not in LOOSE):
-            self.parents.append(self.stack[-1][1])
+            parent = self.stack[-1][1]
+            self.wholes.append(self.wholes[parent] or (len(self.parents) if tag in WHOLE else 0))
+            self.parents.append(parent)
             self.stack.append((tag, len(self.parents) - 1, hidden or self.stack[-1][2]))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -124,12 +131,16 @@ def main_text(html: str | None) -> str:
         return ""
     sizes = np.array([len(text) for text in page.texts], float)
     prose = prose_lines(sizes / np.maximum(1, page.tags))
+    places, amounts = np.array(page.places), sizes * prose
+    wholes = np.array(page.wholes)[places]
+    if amounts[wholes > 0].sum() >= MOST * amounts.sum():
+        amounts[wholes == 0] = 0
     weight = np.zeros(len(page.parents))
-    np.add.at(weight, page.places, sizes * prose)
+    np.add.at(weight, np.where(wholes > 0, wholes, places), amounts)
     parents = page.parents
     for i in range(len(parents) - 1, 0, -1):
         weight[parents[i]] += weight[i]
-    region = max(np.flatnonzero(weight >= MOST * weight[0]).tolist())
+    region = max(np.flatnonzero(weight == weight[0]).tolist())
     inside = np.zeros(len(parents), bool)
     inside[region] = True
     for i in range(region + 1, len(parents)):
