@@ -10,6 +10,7 @@ elements that are boilerplate by their kind or name.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -42,6 +43,8 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.parents, self.stack = [0], [("", 0, False)]
+        #: How many elements of each name are on the stack.
+        self.open = Counter()
         #: For each element, the outermost article or main element around it, or 0.
         self.wholes = [0]
         self.texts, self.tags, self.places = [], [], []
@@ -70,6 +73,7 @@ class PageLines(HTMLParser):
             self.wholes.append(self.wholes[parent] or (len(self.parents) if tag in WHOLE else 0))
             self.parents.append(parent)
             self.stack.append((tag, len(self.parents) - 1, hidden or self.stack[-1][2]))
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -92,11 +96,12 @@ class PageLines(HTMLParser):
         self.count += 1
         if tag not in INLINE:
             self.end_line()
-        for i in range(len(self.stack) - 1, max(0, len(self.stack) - 100), -1):
-            if self.stack[i][0] == tag:
-                self.end_line()
-                del self.stack[i:]
-                break
+        if self.open[tag]:
+            self.end_line()
+            closed = None
+            while closed != tag:
+                closed = self.stack.pop()[0]
+                self.open[closed] -= 1
 
     def handle_data(self, data: str) -> None:
         self.pieces.append(data)
