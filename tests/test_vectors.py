@@ -129,6 +129,16 @@ def test_sharded_embeddings_recover_topics(spark):
         assert near[:2] == tag[:2]
 
 
+def test_embeddings_of_tags_that_are_rare_in_every_shard(spark):
+    rng = np.random.default_rng(1)
+    rows = [(n, [f"t{n % 4}_{i}" for i in rng.choice(20, 3, replace=False)]) for n in range(4000)]
+    vectors = {r.tag: np.array(r.vector) for r in train_tag_embeddings(
+        spark.createDataFrame(rows, "id bigint, tags array<string>"), shard_rows=100).collect()}
+    units = {t: v / np.linalg.norm(v) for t, v in vectors.items()}
+    near = {t: max((o for o in units if o != t), key=lambda o: units[t] @ units[o]) for t in units}
+    assert np.mean([near[t][:2] == t[:2] for t in near]) >= 0.9
+
+
 def test_report_writes_a_null_tag(spark):
     trend = spark.createDataFrame([(1, None, 3)], "rank int, tag string, count bigint")
     none = spark.createDataFrame([], "seed string, rank int, tag string, similarity double")
