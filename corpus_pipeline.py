@@ -54,8 +54,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document that is left."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks(spark, byte_bpe.rank_file()))
+    """Token ids of every document that is left, and a digest of the text that they decode to."""
+    ranks = byte_bpe.read_ranks(spark, byte_bpe.rank_file())
+    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
