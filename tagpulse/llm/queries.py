@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import byte_bpe, language_id, quality_classifier, secret_ledger, toxicity
+from tagpulse.llm import byte_bpe, language_id, piece_bpe, quality_classifier, secret_ledger, toxicity
+from tagpulse.llm import text as X
 from tagpulse.llm.decontamination import benchmark_hits
+from tagpulse.llm.hard_negatives import hard_negatives
 from tagpulse.llm.html_extraction import extract_text
+from tagpulse.llm.lexical_search import lexical_search
 from tagpulse.llm.near_duplicates import near_duplicates
 from tagpulse.llm.quality_rules import quality_rules
 from tagpulse.llm.token_counts import token_counts, tokenizer_file
@@ -98,3 +104,30 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     learned, held_out = _learned_from(4, 2)
     model = quality_classifier.train(docs, read_landed(spark, root, "labels").where(learned))
     return quality_classifier.quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def piece_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of each whole document, as a digest, and a digest of the text that they decode to."""
+    model = piece_bpe.read_model(spark, piece_bpe.model_file())
+    texts = piece_bpe.decode(piece_bpe.encode(read_landed(spark, root, "documents"), model), model)
+    digest = lambda column: [pa.array([hashlib.sha256(v.values.to_numpy().astype("<u4").tobytes()).hexdigest() for v in column])]
+    return X.add_columns(texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"), "ids"),
+                         ["doc_id", "n_tokens", "decoded_sha256"], digest, "ids_sha256 string", ("ids",)) \
+        .select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def embedding_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; components count in steps of 1/256.
+
+    Every seventh label is moved on by one, so that embeddings are not told apart by their label alone.
+    """
+    rows = read_landed(spark, root, "embeddings")
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    return hard_negatives(rows.where(finite).select("vec_id", label.alias("label"), vector.alias("vector")), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, to see where its passages may come from."""
+    return lexical_search(read_landed(spark, root, "documents"), read_landed(spark, root, "benchmark"))

@@ -6,6 +6,7 @@ at a time and never build a Python string for each word.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -21,6 +22,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = {"forward": np.ones(1, np.uint64), "inverse": np.ones(1, np.uint64)}
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
+#: Longest span that running sums hash, and how many values they run over at once.
+LONG_SPAN, STRETCH = 64, 1 << 20
+
 #: ASCII white space: a space and the code points 9 to 13.
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -62,9 +66,28 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of ``values``; equal contents hash alike wherever they stand."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
+    """A 64-bit hash of each span of ``values``; equal contents hash alike wherever they stand.
+
+    Spans are in order and don't overlap. Short ones are hashed together by running sums, over a stretch of
+    ``values`` at a time. Long ones, where such sums collide for regular contents, have a digest each.
+    """
+    made = np.zeros(len(starts), np.uint64)
+    long = ends - starts > LONG_SPAN
+    for i in np.flatnonzero(long).tolist():
+        digest = hashlib.blake2b(values[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        made[i] = int.from_bytes(digest, "little")
+    short = np.flatnonzero(~long)
+    at = 0
+    while at < len(short):
+        first = int(starts[short[at]])
+        until = int(np.searchsorted(starts[short], first + STRETCH, "left"))
+        some = short[at:until]
+        made[some] = _short_hashes(values[first:int(ends[some[-1]])], starts[some] - first, ends[some] - first)
+        at = until
+    return made
+
+
+def _short_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     forward, inverse = _powers(len(values))
     terms = _VALUES[values] if values.dtype == np.uint8 else mix(values.astype(np.uint64) + _BASE)
     sums = np.zeros(len(values) + 1, np.uint64)
