@@ -65,11 +65,29 @@ def message_struct(body):
     )
 
 
+def message_value(message):
+    """A message struct as UTF-8 JSON, nulls written."""
+    return F.to_json(message, {"ignoreNullFields": "false"}).cast("binary")
+
+
 def encode_messages(items: DataFrame) -> DataFrame:
     """UTF-8 JSON message values (keys id, title, score, time; nulls written) for items with an object body."""
     bodies = object_bodies(items, keep=("id",))
-    value = F.to_json(message_struct(F.col("v")), {"ignoreNullFields": "false"}).cast("binary")
-    return bodies.select("id", value.alias("value"))
+    return bodies.select("id", message_value(message_struct(F.col("v"))).alias("value"))
+
+
+def messages_at_first_poll(first: DataFrame, items: DataFrame) -> DataFrame:
+    """``first`` (``id, first_poll_id, first_polled_at``) with ``message``, the topic message of the item landed by then, if any.
+
+    Ids rise with time, so the range of the ids looked up lets the scan skip most of the landed items. Only
+    the items found are parsed.
+    """
+    span = first.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
+    landed = items.where(F.col("id").between(span["low"], span["high"])).select(F.col("id").alias("item_id"), "fetched_at", "body")
+    found = first.select("id", "first_polled_at").join(landed, (F.col("id") == F.col("item_id")) & (F.col("fetched_at") <= F.col("first_polled_at"))) \
+        .groupBy("id").agg(F.min("body").alias("body"))
+    messages = object_bodies(found).select("id", message_struct(F.col("v")).alias("message"))
+    return first.join(messages, "id", "left")
 
 
 def score_quantiles(stories: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -115,6 +115,20 @@ def weekly_change(weekly: DataFrame, popular: DataFrame) -> DataFrame:
     return both.select("tag", "week_start", "count", previous.alias("previous"), (F.col("count") - previous).alias("change"))
 
 
+def tag_engagement(clean_lists: DataFrame) -> DataFrame:
+    """Articles, reactions and comments per tag of cleaned lists (``id, reactions, comments, tags``), and the exact median of reactions.
+
+    An article counts once per tag, with the most reactions and the most comments that any of its rows with the tag has.
+    Equal numbers of reactions are counted before they meet, so a tag costs its distinct numbers, not its articles.
+    """
+    most = [F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in ("reactions", "comments")]
+    articles = explode_tags(clean_lists, keep=("id", "reactions", "comments")).where("tag IS NOT NULL").groupBy("tag", "id").agg(*most)
+    levels = articles.groupBy("tag", "reactions").agg(F.count("*").alias("n"), F.sum("comments").alias("comments"))
+    return levels.groupBy("tag").agg(
+        F.sum("n").alias("articles"), F.sum(F.col("reactions") * F.col("n")).alias("reactions"), F.sum("comments").alias("comments"),
+        F.percentile("reactions", 0.5, F.col("n")).alias("median_reactions"))
+
+
 def heavy_hitters(articles: DataFrame, share: float = 0.001, slack: float = 0.05) -> DataFrame:
     """Raw tags making up at least ``share`` of all non-null tag occurrences, with their counts.
 
@@ -180,3 +194,13 @@ j AS (SELECT k.tag, k.week_start, CAST(coalesce(a."count", 0) AS BIGINT) AS "cou
       WHERE k.tag IN (SELECT tag FROM p) AND k.week_start <= (SELECT max(week_start) FROM w))
 SELECT tag, week_start, "count", previous, "count" - previous AS change FROM j
 """
+
+# Reference SQL (DuckDB) over the landed ``articles`` table: what the articles on each tag draw.
+TAG_ENGAGEMENT_SQL = f"""
+WITH c AS (SELECT id, reactions, comments, list_filter(tags, lambda x: x IS NULL OR lower(x) NOT IN ({_STOP_SQL})) AS tags
+           FROM articles WHERE len(tags) >= 2),
+t AS (SELECT id, reactions, comments, unnest(tags) AS tag FROM c WHERE len(tags) >= 2),
+a AS (SELECT tag, id, coalesce(max(reactions), 0) AS r, coalesce(max(comments), 0) AS c FROM t WHERE tag IS NOT NULL GROUP BY tag, id)
+SELECT tag, count(*) AS articles, CAST(sum(r) AS BIGINT) AS reactions, CAST(sum(c) AS BIGINT) AS comments, median(r) AS median_reactions
+FROM a GROUP BY tag
+"""

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.operators.stories import message_struct, object_bodies
+from tagpulse.operators.stories import message_value, messages_at_first_poll
 from tagpulse.schemas import REPO_EVENTS, STORY_MESSAGE, STORY_POLLS, TOPIC_RECORDS
-from tagpulse.session import workspace
+from tagpulse.session import cut_lineage, workspace
 from tagpulse.sources.files import read_landed
-from tagpulse.streaming.polls import first_seen_ids, latest_ids
-from tagpulse.streaming.runner import read_stream, run_once
+from tagpulse.streaming.polls import FIRST_SEEN_SCHEMA, fresh, latest_ids, sightings
+from tagpulse.streaming.runner import read_stored, read_stream, run_once, store_once
 from tagpulse.streaming.stars import batch_writer, current_counts, hourly_star_counts
-from tagpulse.streaming.topic import parse_story_messages, quarantine_messages, read_topic, write_topic
+from tagpulse.streaming.topic import parse_story_messages, quarantine_messages, read_topic, send
 
 
 def _polls(spark: SparkSession, root: str) -> DataFrame:
@@ -34,24 +34,33 @@ def latest_poll_ids(spark: SparkSession, root: str, out: str | None = None) -> D
 def first_seen_story_ids(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each polled story id once, with the first poll showing it in its first thirty."""
     ws = out or workspace(spark, "first-seen-ids")
-    run_once(first_seen_ids(latest_ids(_polls(spark, root))), f"{ws}/ids", f"{ws}/checkpoint")
-    return spark.read.parquet(f"{ws}/ids")
+    store_first_seen(_polls(spark, root), ws)
+    return read_stored(spark, f"{ws}/ids", FIRST_SEEN_SCHEMA)
+
+
+def store_first_seen(polls: DataFrame, ws: str) -> None:
+    """Take the polls that have landed and store the ids that none before them showed."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_once(fresh(batch).where("id IS NOT NULL"), f"{ws}/ids", batch_id)
+
+    run_once(sightings(polls), None, f"{ws}/checkpoint", output_mode="update", foreach_batch=store)
 
 
 def publish_first_seen(spark: SparkSession, polls: DataFrame, items: DataFrame, ws: str,
                        servers: str | None = None) -> None:
     """Producer half: new ids of each poll, looked up once at their first poll, published to the topic.
 
-    The item lookup is a stream-static join; an item landed after the id's first poll is never sent,
-    and neither are later score changes.
+    An item landed after the id's first poll is never sent, and neither are later score changes.
     """
-    first = first_seen_ids(latest_ids(polls))
-    landed = object_bodies(items.dropDuplicates(["id"]), keep=("id", "fetched_at"))
-    hits = first.join(landed, (first["id"] == landed["id"]) & (landed["fetched_at"] <= first["first_polled_at"]))
-    messages = hits.select(F.to_json(message_struct(F.col("v")), {"ignoreNullFields": "false"})
-                           .cast("binary").alias("value"))
-    query = write_topic(messages, f"{ws}/checkpoint-publish", servers=servers, folder=f"{ws}/topic")
-    query.awaitTermination()
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        found = messages_at_first_poll(cut_lineage(fresh(batch).where("id IS NOT NULL")), items)
+        values = found.where("message IS NOT NULL").select(message_value(F.col("message")).alias("value"))
+        if servers:
+            send(values, servers)
+        else:
+            store_once(values, f"{ws}/topic", batch_id)
+
+    run_once(sightings(polls), None, f"{ws}/checkpoint-publish", output_mode="update", foreach_batch=publish)
 
 
 def archive_topic(spark: SparkSession, records: DataFrame, ws: str) -> None:

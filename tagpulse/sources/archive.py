@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,17 +35,38 @@ def event_window(events: DataFrame, as_of, days: int = 3, file_col: str = "archi
     return events.where(in_window(file_col, as_of, days))
 
 
+def _read_files(spark: SparkSession, paths: str | list[str], glob: str) -> DataFrame:
+    raw_schema = T.StructType([f for f in REPO_EVENTS.fields if f.name != "archive_file"])
+    raw = spark.read.schema(raw_schema).option("pathGlobFilter", glob).json(paths)
+    return raw.withColumn("archive_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
+
+
 def read_event_archive(spark: SparkSession, root: str, as_of, days: int = 3) -> DataFrame:
     """Scan the gzip JSON archive files of the window below ``root``; missing hours are simply absent.
 
     The file glob selects the window, gzip is decoded by the JSON source (one task per file, as gzip
     cannot be split), and the file name becomes ``archive_file``.
     """
-    raw_schema = T.StructType([f for f in REPO_EVENTS.fields if f.name != "archive_file"])
     glob = "{" + ",".join(window_days(as_of, days)) + "}-*.json.gz"
-    raw = spark.read.schema(raw_schema).option("pathGlobFilter", glob).json(root)
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-    return raw.withColumn("archive_file", name).where(in_window(F.col("archive_file"), as_of, days))
+    return _read_files(spark, root, glob).where(in_window(F.col("archive_file"), as_of, days))
+
+
+def archive_files(spark: SparkSession, root: str) -> list[str]:
+    """Names of the hourly archive files that lie in ``root``, whose contents are not read."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.json.gz").load(root)
+    names = listed.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name")).where(archive_hour("name").isNotNull())
+    return sorted(row["name"] for row in names.collect())
+
+
+def read_archive_files(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    """Every event of the named gzip archive files in ``root``, with the name as ``archive_file``."""
+    return _read_files(spark, [f"{root.rstrip('/')}/{name}" for name in names], "*.json.gz")
+
+
+def archive_hour(name: str | Column) -> Column:
+    """The hour of an archive file as ``YYYY-MM-DD-HH``, which sorts by time; null for other names."""
+    parts = [F.regexp_extract(name, r"^(\d{4}-\d{2}-\d{2})-(1?\d|2[0-3])\.json\.gz$", i) for i in (1, 2)]
+    return F.when(parts[0] != "", F.concat_ws("-", parts[0], F.lpad(parts[1], 2, "0")))
 
 
 def expected_archive_files(spark: SparkSession, as_of, days: int = 3) -> DataFrame:

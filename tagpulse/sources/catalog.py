@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagpulse.schemas import ARTICLES, STARS, STORIES
+from tagpulse.sources.files import full_path
 
 FEED_TABLES = {"articles": ARTICLES, "stories": STORIES, "stars": STARS}
 #: Database of the declared tables, and the table property that marks them.
@@ -36,7 +37,7 @@ def register_table(spark: SparkSession, name: str, schema: T.StructType, locatio
         info = _describe(spark, name)
         if MARK not in info.get("Table Properties", "") or info.get("Type") != "EXTERNAL":
             raise ValueError(f"{name} exists and was not declared by this package")
-        same_location = info.get("Location", "").rstrip("/").endswith(location.rstrip("/").split(":", 1)[-1])
+        same_location = bool(info.get("Location")) and full_path(spark, info["Location"]) == full_path(spark, location)
         same_schema = spark.table(name).schema.simpleString() == schema.simpleString()
         if same_location and same_schema and info.get("Provider", "").lower() == fmt:
             spark.sql(f"REFRESH TABLE {name}")

@@ -36,3 +36,20 @@ def write_jsonl(df: DataFrame, path: str) -> int:
     (observed.write.mode("overwrite").option("ignoreNullFields", "false")
      .option("encoding", "UTF-8").json(path))
     return int(obs.get["rows"])
+
+
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``, in whatever file system it names."""
+    files, place = _file_system(spark, path)
+    return files.exists(place)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that two names of one place are equal."""
+    files, place = _file_system(spark, path)
+    return files.makeQualified(place).toString()

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tagpulse.sources.files import exists
+
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str = "parquet",
                 glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,3 +41,20 @@ def run_once(df: DataFrame, path: str | None, checkpoint: str, **kwargs) -> None
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def store_once(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write a micro-batch into its own folder of a dataset, unless a run that was cut short has done so before.
+
+    A batch that is repeated after a failure has the same rows, so what is stored stays and no reader sees it twice.
+    """
+    folder = f"{path}/batch_id={batch_id}"
+    if not exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        df.write.mode("overwrite").option("ignoreNullFields", "false").format(fmt).save(folder)
+
+
+def read_stored(spark: SparkSession, path: str, schema: str | T.StructType, fmt: str = "parquet") -> DataFrame:
+    """All rows of a dataset written by :func:`store_once`; none before the first batch."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(f"{path}/batch_id=*")

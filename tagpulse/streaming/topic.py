@@ -11,21 +11,14 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions import json as J
 from tagpulse.schemas import TOPIC_RECORDS
-from tagpulse.streaming.runner import read_stream, start
+from tagpulse.streaming.runner import read_stream
 
 TOPIC = "hn-stream"
 
 
-def write_topic(messages: DataFrame, checkpoint: str, servers: str | None = None, topic: str = TOPIC,
-                folder: str | None = None, available_now: bool = True, interval: str = "10 seconds"):
-    """Publish ``value`` rows without keys: to Kafka when ``servers`` is given, else to ``folder``."""
-    values = messages.select("value")
-    if servers:
-        writer = (values.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
-                  .option("topic", topic).option("checkpointLocation", checkpoint))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-        return writer.start()
-    return start(values, folder, checkpoint, fmt="parquet", available_now=available_now, interval=interval)
+def send(values: DataFrame, servers: str, topic: str = TOPIC) -> None:
+    """Publish the ``value`` rows of one batch to Kafka, without keys. A batch repeated after a failure is sent again."""
+    values.select("value").write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
 def read_topic(spark: SparkSession, servers: str | None = None, topic: str = TOPIC, folder: str | None = None,
@@ -34,11 +27,7 @@ def read_topic(spark: SparkSession, servers: str | None = None, topic: str = TOP
     if servers:
         return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
                 .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    try:
-        schema = spark.read.option("pathGlobFilter", glob or "*.parquet").parquet(folder).schema
-    except Exception:
-        schema = TOPIC_RECORDS
-    return read_stream(spark, folder, schema, glob=glob)
+    return read_stream(spark, folder, TOPIC_RECORDS, glob=glob)
 
 
 def message_columns(value: Column) -> list[Column]:

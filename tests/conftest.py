@@ -11,6 +11,7 @@ def spark():
     session = build_session("tagpulse-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
+        "spark.driver.memory": "4g",
     })
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="run-")

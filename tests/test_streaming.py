@@ -5,11 +5,10 @@ import json
 import os
 
 from tagpulse.schemas import REPO_EVENTS, STORY_MESSAGE, STORY_POLLS, TOPIC_RECORDS
-from tagpulse.streaming.polls import first_seen_ids, latest_ids
 from tagpulse.streaming.runner import read_stream, run_once
 from tagpulse.streaming.stars import batch_writer, current_counts, hourly_star_counts
 from tagpulse.streaming.topic import parse_story_messages
-from tagpulse.plans.live import archive_topic, publish_first_seen
+from tagpulse.plans.live import archive_topic, publish_first_seen, store_first_seen
 
 
 def land(spark, rows, schema, folder, name):
@@ -25,13 +24,11 @@ def test_first_seen_ids_survive_restart(spark, scratch):
     ids40 = list(range(100, 140))
     land(spark, [poll(1, 0, ids40), poll(1, 0, ids40), poll(2, 1, [None, 7] + ids40[:5]), poll(3, 1, [7], "top")],
          STORY_POLLS, landing, "a")
-    def stream():
-        return first_seen_ids(latest_ids(read_stream(spark, landing + "/*", STORY_POLLS)))
-    run_once(stream(), f"{ws}/out", f"{ws}/ck")
+    store_first_seen(read_stream(spark, landing + "/*", STORY_POLLS), ws)
     land(spark, [poll(0, 0, [7, 200]), poll(4, 2, [7, 201, 135])], STORY_POLLS, landing, "b")
-    run_once(stream(), f"{ws}/out", f"{ws}/ck")
-    got = {r.id: r.first_poll_id for r in spark.read.parquet(f"{ws}/out").collect()}
-    assert spark.read.parquet(f"{ws}/out").count() == len(got)
+    store_first_seen(read_stream(spark, landing + "/*", STORY_POLLS), ws)
+    got = {r.id: r.first_poll_id for r in spark.read.parquet(f"{ws}/ids").collect()}
+    assert spark.read.parquet(f"{ws}/ids").count() == len(got)
     assert got[7] == 2 and got[100] == 1 and got[200] == 0 and got[201] == 4
     assert 130 not in got and got[135] == 4
     assert len(got) == 30 + 1 + 2 + 1
