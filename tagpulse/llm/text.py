@@ -95,6 +95,27 @@ def _short_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64) * _BASE)
 
 
+def prefix_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of some bytes, in one pass however much the spans overlap."""
+    forward, inverse = _powers(len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(_VALUES[values] * forward[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + _BASE)
+
+
+def stretches(view: np.ndarray, inside: np.ndarray) -> Iterator[np.ndarray]:
+    """A text in stretches of some length, cut only at bytes that are not ``inside`` a word."""
+    start = 0
+    while len(view) - start > STRETCH:
+        end = start + STRETCH
+        while end < len(view) and not (outside := np.flatnonzero(~inside[LOWER[view[end:end + STRETCH]]]))[:1].size:
+            end += STRETCH
+        end = end + int(outside[0]) if end < len(view) else len(view)
+        yield view[start:end]
+        start = end
+    yield view[start:]
+
+
 def spans(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true values."""
     edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=0, append=0))

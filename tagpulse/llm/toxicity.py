@@ -1,187 +1,164 @@
 """Toxic documents by comparing two language models, one of toxic and one of ordinary writing.
 
-Both are Kneser-Ney models over the bytes of words. What a class has rarely seen falls back on
-continuation counts that both classes share, so rare spellings alone speak for neither. A document is
-judged by its most toxic word: the word's log-likelihood ratio, divided by its length.
+Both are Kneser-Ney models that spell a word letter by letter, each letter after all those before it in the word.
+So they know whole expressions, and stems whatever ending follows. A word counts once for each different word
+it has followed, which keeps copies of one document from speaking for it. What a class has rarely seen is
+discounted and falls back on counts that both classes share, so rare expressions alone speak for neither.
 
-The comparison needs only two numbers for each run of bytes. If either class has seen it, its log-ratio is
-looked up; otherwise both classes fall back on the same probability, and the ratio depends on the
-context alone.
+Log-likelihoods are compared per word, and a document is judged by its most toxic one. That ratio needs one lookup: past
+the longest beginning that either class has seen, both fall back on the same probabilities.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm import text as X
 from tagpulse.llm.decontamination import WORD_BYTES
 from tagpulse.session import cut_lineage
 
-ORDER, DISCOUNT = 5, 0.75
+#: What is taken from the count of an expression in its class, and from its shared count.
+DISCOUNT, SHARED_DISCOUNT = 3.0, 0.75
+#: Words as :data:`WORD_BYTES` has them, for text whose ASCII letters are in lower case.
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_END, _ROOT = np.uint64(0x5851F42D4C957F2D), np.uint64(1)
 
 
-def byte_runs(view: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The last ``ORDER`` bytes at every position of every word and at its end, packed, and where words start.
+def beginnings(view: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all beginnings of every word, the last one marking its end, and where each word's keys start."""
+    starts, ends = X.spans(WORD_BYTES[view])
+    sizes = ends - starts + 1
+    first = np.cumsum(sizes) - sizes
+    length = np.arange(sizes.sum()) - np.repeat(first, sizes) + 1
+    starts = np.repeat(starts, sizes)
+    finished = length == np.repeat(sizes, sizes)
+    keys = X.prefix_hashes(view, starts, starts + length - finished)
+    keys[finished] = X.mix(keys[finished] + _END)
+    return keys, first
 
-    Bytes before a word are zeros. ASCII letters are read in lower case.
-    """
-    view = X.LOWER[view]
-    inside = WORD_BYTES[view]
-    values = np.concatenate([np.where(inside, view, 0), np.zeros(1, np.uint8)]).astype(np.int64)
-    previous = np.concatenate([np.zeros(1, bool), inside])
-    runs, alive = values.copy(), previous.copy()
-    for back in range(1, ORDER):
-        runs[back:] |= np.where(alive[back:], values[:-back], 0) << (8 * back)
-        alive[back:] &= previous[:-back]
-        alive[:back] = False
-    counted = np.concatenate([inside, np.zeros(1, bool)]) | previous
-    begins = np.concatenate([inside, np.zeros(1, bool)]) & ~previous
-    return runs[counted], np.flatnonzero(begins[counted])
-
-
-class RunTable:
-    """The ratio of every run it is made from, whatever their number.
-
-    A run stands in the first free place from its slot on. There are twice as many slots as runs.
+
+class RatioTable:
+    """The log-ratio of toxic to ordinary likelihood for words that begin in a known way.
+
+    A key stands in the first free place from its slot on. There are twice as many slots as keys.
     """
 
-    def __init__(self, runs: np.ndarray, ratios: np.ndarray):
-        self.slots = 2 * len(runs) + 1
-        slot, steps = self._slot(runs), np.arange(len(runs))
+    def __init__(self, keys: np.ndarray, ratios: np.ndarray, unknown: float):
+        self.slots, self.unknown = np.uint64(2 * len(keys) + 1), unknown
+        slot, steps = (keys % self.slots).astype(np.int64), np.arange(len(keys))
         order = np.argsort(slot)
         places = np.maximum.accumulate(slot[order] - steps) + steps
-        size = max(self.slots, int(places.max(initial=0)) + 2)
-        self.runs, self.ratios = np.full(size, -1, np.int64), np.zeros(size, np.float32)
-        self.runs[places], self.ratios[places] = runs[order], ratios[order]
-
-    def _slot(self, runs: np.ndarray) -> np.ndarray:
-        return (X.mix(runs.astype(np.uint64)) % np.uint64(self.slots)).astype(np.int64)
-
-    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ratio of each run, 0 for those that the table does not hold, and the positions of these."""
-        places = self._slot(runs)
-        found = self.runs[places]
-        left = np.flatnonzero((found != runs) & (found >= 0))
-        while len(left):
-            places[left] += 1
-            found = self.runs[places[left]]
-            left = left[(found != runs[left]) & (found >= 0)]
-        return self.ratios[places], np.flatnonzero(self.runs[places] < 0)
-
-
-def _run_counts(texts: DataFrame) -> DataFrame:
-    """How often each run of bytes stands in toxic and in ordinary documents (``text``, ``toxic``)."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            views, marks = X.utf8_views(batch.column(0)), batch.column(1).to_pylist()
-            for toxic in (0, 1):
-                runs = [byte_runs(view)[0] for view, mark in zip(views, marks) if mark == toxic]
-                if runs:
-                    found, n = np.unique(np.concatenate(runs), return_counts=True)
-                    zeros = np.zeros(len(n), np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n if toxic else zeros), pa.array(zeros if toxic else n)], names=["run", "t", "o"])
-
-    return texts.select("text", F.col("toxic").cast("int")).mapInArrow(count, "run long, t long, o long") \
-        .groupBy("run").agg(F.sum("t").alias("t"), F.sum("o").alias("o"))
-
-
-def _shared_probabilities(runs: DataFrame) -> DataFrame:
-    """Probability of the last byte of every run (``run``, ``p``) by the number of different bytes seen before it.
-
-    Interpolated Kneser-Ney over both classes together, from single bytes up to one byte less than ``runs``.
-    """
-    levels, below = [], runs.select("run")
-    for size in range(ORDER - 1, 0, -1):
-        below = below.select(F.col("run").bitwiseAND(F.lit((1 << 8 * size) - 1)).alias("run")).groupBy("run").agg(F.count("*").alias("n"))
-        levels.append(below)
-    p = None
-    for length, level in enumerate(reversed(levels)):
-        context = level.groupBy((F.shiftright("run", 8)).alias("context")).agg(F.sum("n").alias("all"), F.count("*").alias("kinds"))
-        joined = level.withColumn("context", F.shiftright("run", 8)).join(context, "context")
-        lower = F.lit(1 / 256)
-        if p is not None:
-            tail = F.col("run").bitwiseAND(F.lit((1 << 8 * length) - 1))
-            joined, lower = joined.withColumn("tail", tail).join(p.select(F.col("run").alias("tail"), F.col("p").alias("lower")), "tail"), F.col("lower")
-        p = joined.select("run", ((F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") * lower) / F.col("all")).alias("p"))
-    return p
-
-
-def _log_ratios(runs: DataFrame) -> DataFrame:
-    """For each run, and for each context (``seen`` false): log-ratio of its probability in the two classes."""
-    contexts = runs.groupBy(F.shiftright("run", 8).alias("context")).agg(
-        *[f(name) for name in ("t", "o") for f in (lambda c: F.sum(c).alias(f"all_{c}"), lambda c: F.count_if(F.col(c) > 0).alias(f"kinds_{c}"))])
-    weight = {c: F.when(F.col(f"all_{c}") > 0, DISCOUNT * F.col(f"kinds_{c}") / F.col(f"all_{c}")).otherwise(1.0) for c in "to"}
-    shared = _shared_probabilities(runs).select(F.col("run").alias("tail"), "p")
-    joined = runs.withColumn("context", F.shiftright("run", 8)).join(contexts, "context") \
-        .withColumn("tail", F.col("run").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1))).join(shared, "tail")
-    own = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"all_{c}"), F.lit(1)) + weight[c] * F.col("p") for c in "to"}
-    return joined.select("run", F.lit(True).alias("seen"), F.log(own["t"] / own["o"]).alias("ratio")) \
-        .unionByName(contexts.select(F.col("context").alias("run"), F.lit(False).alias("seen"), F.log(weight["t"] / weight["o"]).alias("ratio")))
+        size = max(int(self.slots), int(places.max(initial=0)) + 1) + 1
+        self.keys, self.ratios = np.zeros(size, np.uint64), np.zeros(size, np.float32)
+        self.keys[places], self.ratios[places] = keys[order], ratios[order]
+
+    def worst_word(self, view: np.ndarray) -> float:
+        """The largest ratio among a text's words; -1, which speaks for ordinary writing, without words."""
+        worst = -1.0 if not WORD_BYTES[X.LOWER[view]].any() else -np.inf
+        for some in X.stretches(view, WORD_BYTES):
+            keys, first = beginnings(X.LOWER[some])
+            if not len(first):
+                continue
+            places = (keys % self.slots).astype(np.int64)
+            left = np.flatnonzero((self.keys[places] != keys) & (self.keys[places] != 0))
+            while len(left):
+                places[left] += 1
+                found = self.keys[places[left]]
+                left = left[(found != keys[left]) & (found != 0)]
+            known = np.add.reduceat((self.keys[places] == keys).astype(np.int64), first)
+            ratios = np.where(known > 0, self.ratios[places[first + np.maximum(known, 1) - 1]], self.unknown)
+            worst = max(worst, float(ratios.max()))
+        return worst
+
+
+def fit(words: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> RatioTable:
+    """Both models from the ``words`` that occur and the number of different words each follows in either class."""
+    view = np.frombuffer(" ".join(words).encode(), np.uint8)
+    keys, first = beginnings(view)
+    sizes = np.diff(first, append=len(keys))
+    before = np.concatenate([[_ROOT], keys])[:-1].copy() if len(keys) else keys
+    before[first] = _ROOT
+    nodes, where, node = np.unique(np.concatenate([[_ROOT], keys]), return_index=True, return_inverse=True)
+    root, node = node[0], node[1:]
+    parent = np.full(len(nodes), root)
+    parent[node] = np.searchsorted(nodes, before)
+    depth = np.zeros(len(nodes), np.int64)
+    depth[node] = np.arange(len(keys)) - np.repeat(first, sizes) + 1
+    counts = [np.bincount(node, np.repeat(n, sizes), len(nodes)) for n in (toxic, ordinary)]
+    inner = np.arange(len(nodes)) != root
+    below = lambda values: np.bincount(parent[inner], values[inner], len(nodes))
+    for n in counts:
+        n[root] = below(n)[root]
+    both = counts[0] + counts[1]
+    shared = (np.maximum(both - SHARED_DISCOUNT, 0) + SHARED_DISCOUNT * below(np.ones(len(nodes)))[parent] / 256) / np.maximum(both[parent], 1)
+    own, rest = [], []
+    for n in counts:
+        rest.append(np.where(n > 0, below(np.minimum(n, DISCOUNT)) / np.maximum(n, 1), 1.0))
+        own.append(np.where(n[parent] > 0, np.maximum(n - DISCOUNT, 0) / np.maximum(n[parent], 1), 0.0) + rest[-1][parent] * shared)
+    ratio = np.where(inner, np.log(own[0] / own[1]), 0.0)
+    for level in range(2, int(depth.max()) + 1):
+        at = np.flatnonzero(depth == level)
+        ratio[at] += ratio[parent[at]]
+    goes_on = below(np.ones(len(nodes))) > 0
+    leaving = np.where(goes_on, np.log(np.where(goes_on, rest[0], 1) / np.where(goes_on, rest[1], 1)), 0.0)
+    return RatioTable(nodes[inner], (ratio + leaving)[inner], float(leaving[root]))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The lookup tables, and the line that turns a document's ratio into a probability."""
-    tables: Broadcast
+    """The ratios of words, and the line that turns a document's ratio into a probability."""
+    table: Broadcast
     slope: float = 0.0
     offset: float = -10.0
 
-    def score(self, ratio: Column) -> Column:
-        return 1 / (1 + F.exp(-(F.lit(self.slope) * ratio + F.lit(self.offset))))
-
-
-def _tables(ratios: DataFrame) -> dict[bool, RunTable]:
-    """Lookup tables of all runs (true) and of all contexts (false)."""
-    found = X.to_numpy(ratios.select("seen", "run", F.col("ratio").cast("float").alias("ratio")))
-    return {seen: RunTable(found["run"][found["seen"] == seen], found["ratio"][found["seen"] == seen]) for seen in (True, False)}
-
 
-def worst_word(view: np.ndarray, tables: dict) -> float:
-    """The largest log-ratio per byte among a text's words; -1, which speaks for ordinary writing, without words."""
-    runs, begins = byte_runs(view)
-    if not len(begins):
-        return -1.0
-    ratios, new = tables[True].find(runs)
-    ratios[new] = tables[False].find(runs[new] >> 8)[0]
-    lengths = np.diff(begins, append=len(runs))
-    return float((np.add.reduceat(ratios, begins) / lengths).max())
+def _with_ratio(docs: DataFrame, table: Broadcast, keep: tuple) -> DataFrame:
+    return X.add_columns(docs, list(keep), lambda column: [pa.array([table.value.worst_word(v) for v in X.utf8_views(column)], pa.float64())], "ratio double")
 
 
-def with_ratio(docs: DataFrame, tables: Broadcast, keep: tuple) -> DataFrame:
-    """The ``keep`` columns of every row with ``ratio``, that of its most toxic word."""
-    return X.add_columns(docs, list(keep), lambda column: [pa.array([worst_word(v, tables.value) for v in X.utf8_views(column)], pa.float64())], "ratio double")
+def _line(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Logistic regression of the mark on the ratio; examples of the rarer mark weigh more, though both marks don't weigh alike."""
+    n = 1 / np.sqrt(np.where(toxic == 1, np.sum(toxic == 1), np.sum(toxic == 0)))
+    n /= n.mean()
+    weights, inputs = np.zeros(2), np.column_stack([ratios, np.ones(len(ratios))])
+    pull = np.diag([1e-2, 1e-4])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
+        step = np.linalg.solve(inputs.T @ (inputs * (n * p * (1 - p))[:, None]) + pull, inputs.T @ (n * (toxic - p)) - pull @ weights)
+        weights += np.clip(step, -5, 5)
+    return float(weights[0]), float(weights[1])
 
 
-def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from all documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> ToxicityModel:
+    """Learn from at most ``per_label`` documents of either kind (``doc_id``, ``toxic`` 0 or 1), picked by a hash of their id.
 
-    Three quarters of the labels feed the counts; the rest tell which ratio means what probability. Without
-    toxic or without ordinary examples every document scores near 0.
+    A first model of three quarters of them tells, on the last quarter, which ratio means what probability.
+    Without toxic or without ordinary examples every document scores near 0.
     """
-    marks = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")) \
-        .withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
-    runs = cut_lineage(_run_counts(docs.select("doc_id", "text").join(marks.where("NOT held"), "doc_id")))
-    tables = docs.sparkSession.sparkContext.broadcast(_tables(_log_ratios(runs)))
-    bins = X.to_numpy(with_ratio(docs, tables, ("doc_id",)).join(marks.where("held"), "doc_id")
-                      .groupBy(F.round("ratio", 2).alias("x"), "toxic").count())
-    x, y, n = (bins[name].astype(float) for name in ("x", "toxic", "count"))
-    if len(set(y)) < 2:
-        return ToxicityModel(tables)
-    n = n / np.where(y == 1, n[y == 1].sum(), n[y == 0].sum())
-    weights, inputs = np.zeros(2), np.column_stack([x, np.ones(len(x))])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        pull = np.diag([1e-4, 1e-6])
-        step = np.linalg.solve(inputs.T @ (inputs * (n * p * (1 - p))[:, None]) + pull, inputs.T @ (n * (y - p)) - pull @ weights)
-        weights += np.clip(step, -5, 5)
-    return ToxicityModel(tables, float(weights[0]), float(weights[1]))
+    marks = labels.where("doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    some = [marks.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for kind in (0, 1)]
+    picked = F.broadcast(some[0].unionByName(some[1]).dropDuplicates(["doc_id"]).withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0))
+    texts = cut_lineage(docs.select("doc_id", "text").join(picked, "doc_id").repartition("doc_id"))
+
+    words = F.regexp_extract_all(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), F.lit(0))
+    pairs = F.zip_with("words", F.array_prepend("words", F.lit("")), lambda word, before: F.struct(word.alias("word"), before.alias("before")))
+    contexts = texts.select("toxic", "held", words.alias("words")).select("toxic", "held", F.explode(F.array_distinct(pairs)).alias("p")) \
+        .where("p.word IS NOT NULL").groupBy("toxic", "p.word", "p.before").agg(F.bool_or(~F.col("held")).alias("first"))
+    counts = contexts.groupBy("word").agg(*[F.count_if((F.col("toxic") == kind) & (F.col("first") | F.lit(whole))).alias(f"n{kind}{int(whole)}")
+                                            for kind in (0, 1) for whole in (False, True)]).toArrow().to_pydict()
+    tables = [fit(counts["word"], np.array(counts[f"n1{i}"], float), np.array(counts[f"n0{i}"], float)) for i in (0, 1)]
+    first, last = map(docs.sparkSession.sparkContext.broadcast, tables)
+    held = X.to_numpy(_with_ratio(texts.where("held"), first, ("toxic",)))
+    if len(set(held["toxic"].tolist())) < 2:
+        return ToxicityModel(last)
+    return ToxicityModel(last, *_line(held["ratio"], held["toxic"]))
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple = ("doc_id",)) -> DataFrame:
@@ -189,4 +166,5 @@ def toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple = ("doc_id",)) -
 
     Null texts and texts without words score as ordinary writing; repeated rows score alike.
     """
-    return with_ratio(docs, model.tables, keep).withColumn("score", model.score(F.col("ratio"))).drop("ratio")
+    score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("ratio") + F.lit(model.offset))))
+    return _with_ratio(docs, model.table, keep).withColumn("score", score).drop("ratio")
