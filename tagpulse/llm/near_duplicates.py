@@ -9,7 +9,7 @@ every pair that could still matter has been compared, so no bucket is ever paire
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm import text as X
-from tagpulse.llm.graph import connected_components
+from tagpulse.llm.graph import connected_components, in_few_tasks
 from tagpulse.session import cut_lineage, workspace
 
 #: Bands of a signature; permutations in a band, each giving a minimum and a maximum. Two documents with a
@@ -135,12 +135,12 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, items array<long>, outline array<long>").dropDuplicates(["node"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int, few: Callable) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("items").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("items").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b") \
+    return few(few(pairs).join(left, "a")).join(right, "b") \
         .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
@@ -164,19 +164,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = keys.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     meeting = cut_lineage(keys.join(shared, "band").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("band", "low"))).alias("meets")))
     roots = meeting.select("node", F.col("node").alias("root"))
-    if not meeting.isEmpty():
-        _sets_of(docs, roots, width).write.parquet(f"{home}/sets")
+    size = meeting.count()
+    few = lambda df: in_few_tasks(df, size * BANDS)
+    meeting = few(meeting)
+    if size:
+        few(_sets_of(docs, roots, width)).write.parquet(f"{home}/sets")
         sets = spark.read.parquet(f"{home}/sets")
-        meeting.select("node", "n", F.col("meets.band").alias("bands")).join(sets.select("node", "outline"), "node").write.parquet(f"{home}/profiles")
+        meeting.select("node", "n", F.col("meets.band").alias("bands")).join(sets.select("node", "outline"), "node").transform(few).write.parquet(f"{home}/profiles")
         profiles = spark.read.parquet(f"{home}/profiles")
         buckets = meeting.select("node", F.explode("meets").alias("m")).select(
             F.col("m.band").alias("band"), "node", F.col("node").alias("root"), (F.col("node") == F.col("m.low")).alias("turn"))
         at_once = 4
         while True:
-            links = cut_lineage(_linked(_candidates(buckets.join(profiles, "node"), percent), sets, percent))
+            links = cut_lineage(few(_linked(_candidates(few(buckets.join(profiles, "node")), percent), sets, percent, few)))
             if not links.isEmpty():
-                roots = _merged(roots, links)
-            buckets = cut_lineage(_next_turn(buckets.where("NOT turn").select("band", "node").join(roots, "node"), at_once))
+                roots = _merged(roots, links, few)
+            buckets = cut_lineage(few(_next_turn(few(buckets.where("NOT turn").select("band", "node").join(roots, "node")), at_once, few)))
             at_once = 256
             if buckets.isEmpty():
                 break
@@ -205,22 +208,22 @@ def _candidates(buckets: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("node").alias("a"), F.col("node_2").alias("b"))
 
 
-def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+def _merged(roots: DataFrame, links: DataFrame, few: Callable) -> DataFrame:
     """``roots`` (``node``, ``root``) after joining the components that new links connect."""
     ends = [roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab"]
-    edges = links.join(ends[0], "a").join(ends[1], "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    edges = few(few(links.join(ends[0], "a")).join(ends[1], "b")).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
     moved = connected_components(edges).select(F.col("node").alias("root"), F.col("root").alias("target"))
-    return cut_lineage(roots.join(moved, "root", "left").select("node", F.coalesce("target", "root").alias("root")))
+    return cut_lineage(few(roots.join(moved, "root", "left").select("node", F.coalesce("target", "root").alias("root"))))
 
 
-def _next_turn(buckets: DataFrame, at_once: int) -> DataFrame:
+def _next_turn(buckets: DataFrame, at_once: int, few: Callable) -> DataFrame:
     """The buckets that still hold several components, with about ``at_once`` documents whose turn is next.
 
     Only documents outside the bucket's largest component need a turn: with all of them done, nothing
     in the bucket is left to find.
     """
     parts = buckets.groupBy("band", "root").agg(F.count("*").alias("size"))
-    whole = parts.groupBy("band").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("rows")) \
+    whole = few(parts).groupBy("band").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("rows")) \
         .select("band", F.col("main.root").alias("main"), (F.col("rows") - F.col("main.size")).alias("outside")).where("outside > 0")
     turn = (F.col("root") != F.col("main")) & (F.pmod(F.xxhash64("node", "outside"), F.col("outside")) < at_once)
     return buckets.join(whole, "band").select("band", "node", "root", turn.alias("turn"))
