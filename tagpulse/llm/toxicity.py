@@ -83,15 +83,17 @@ def fit(words: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> RatioTable
     view = np.frombuffer(" ".join(words).encode(), np.uint8)
     keys, first = beginnings(view)
     sizes = np.diff(first, append=len(keys))
-    before = np.concatenate([[_ROOT], keys])[:-1].copy() if len(keys) else keys
-    before[first] = _ROOT
-    nodes, where, node = np.unique(np.concatenate([[_ROOT], keys]), return_index=True, return_inverse=True)
-    root, node = node[0], node[1:]
-    parent = np.full(len(nodes), root)
-    parent[node] = np.searchsorted(nodes, before)
-    depth = np.zeros(len(nodes), np.int64)
+    nodes = np.unique(np.concatenate([[_ROOT], keys]))
+    root, node = int(np.searchsorted(nodes, _ROOT)), np.searchsorted(nodes, keys).astype(np.int32)
+    before = np.concatenate([[root], node]).astype(np.int32)[:-1] if len(node) else node
+    before[first] = root
+    parent = np.full(len(nodes), root, np.int32)
+    parent[node] = before
+    depth = np.zeros(len(nodes), np.int32)
     depth[node] = np.arange(len(keys)) - np.repeat(first, sizes) + 1
     counts = [np.bincount(node, np.repeat(n, sizes), len(nodes)) for n in (toxic, ordinary)]
+    # From here on one value for each beginning is enough; there are several times as many keys.
+    del keys, before, node, first, sizes, view
     inner = np.arange(len(nodes)) != root
     below = lambda values: np.bincount(parent[inner], values[inner], len(nodes))
     for n in counts:
@@ -136,7 +138,7 @@ def _line(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> ToxicityModel:
     """Learn from at most ``per_label`` documents of either kind (``doc_id``, ``toxic`` 0 or 1), picked by a hash of their id.
 
     A first model of three quarters of them tells, on the last quarter, which ratio means what probability.
@@ -152,8 +154,8 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> Toxicity
     contexts = texts.select("toxic", "held", words.alias("words")).select("toxic", "held", F.explode(F.array_distinct(pairs)).alias("p")) \
         .where("p.word IS NOT NULL").groupBy("toxic", "p.word", "p.before").agg(F.bool_or(~F.col("held")).alias("first"))
     counts = contexts.groupBy("word").agg(*[F.count_if((F.col("toxic") == kind) & (F.col("first") | F.lit(whole))).alias(f"n{kind}{int(whole)}")
-                                            for kind in (0, 1) for whole in (False, True)]).toArrow().to_pydict()
-    tables = [fit(counts["word"], np.array(counts[f"n1{i}"], float), np.array(counts[f"n0{i}"], float)) for i in (0, 1)]
+                                            for kind in (0, 1) for whole in (False, True)]).toArrow()
+    tables = [fit(counts["word"].to_pylist(), counts[f"n1{i}"].to_numpy(), counts[f"n0{i}"].to_numpy()) for i in (0, 1)]
     first, last = map(docs.sparkSession.sparkContext.broadcast, tables)
     held = X.to_numpy(_with_ratio(texts.where("held"), first, ("toxic",)))
     if len(set(held["toxic"].tolist())) < 2:
