@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm import text as X
 
+#: Words of a text over which its distinct words are counted at a time.
+STRETCH = 1000
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 _STARTS = (np.arange(256) & 0xC0) != 0x80
@@ -77,7 +79,10 @@ class Measures:
 
     @cached_property
     def distinct_share(self) -> float:
-        return len(np.unique(self.hashes)) / max(1, self.n_words)
+        """Share of distinct words, the mean over stretches of ``STRETCH`` words, so that long texts are measured like short ones."""
+        starts = [*range(0, self.n_words - STRETCH, STRETCH), max(0, self.n_words - STRETCH)]
+        distinct = [len(np.unique(self.hashes[start:start + STRETCH])) for start in starts]
+        return sum(distinct) / len(starts) / max(1, min(self.n_words, STRETCH))
 
     @cached_property
     def upper_share(self) -> float:
@@ -91,13 +96,13 @@ RULES: dict[str, Callable[[Measures], bool]] = {
     "symbols": lambda m: m.n_symbols > 0.3 * m.n_words,
     "repeated_lines": lambda m: m.n_dup_lines > 0.5 * len(m.lines),
     "odd_word_length": lambda m: not 2 * m.n_words <= m.word_chars <= 20 * m.n_words,
-    "few_distinct_words": lambda m: m.n_words < 2000 and m.distinct_share < 0.1,
+    "few_distinct_words": lambda m: m.distinct_share < 0.1,
     "shouting": lambda m: m.upper_share > 0.5,
 }
 
 
 def rule_order(docs: DataFrame, rules: dict = RULES, sample: int = 2000) -> list[str]:
-    """Rule names by rejections per second, measured on about ``sample`` documents where they are stored."""
+    """Rule names by rejections per second, measured on about ``sample`` documents from all over the table, where they are stored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spent, rejected = dict.fromkeys(rules, 0.0), dict.fromkeys(rules, 0)
         for batch in batches:
@@ -108,7 +113,8 @@ def rule_order(docs: DataFrame, rules: dict = RULES, sample: int = 2000) -> list
                     spent[name] += time.perf_counter() - begin
         yield pa.RecordBatch.from_arrays([pa.array(list(rules)), pa.array(list(spent.values())), pa.array(list(rejected.values()))], names=["rule", "s", "n"])
 
-    found = docs.select("text").limit(sample).mapInArrow(run, "rule string, s double, n long") \
+    share = min(1.0, sample / max(1, docs.count()))
+    found = docs.select("text").sample(share, seed=1).mapInArrow(run, "rule string, s double, n long") \
         .groupBy("rule").agg((F.sum("n") / F.greatest(F.sum("s"), F.lit(1e-9))).alias("worth")).collect()
     worth = {row.rule: row.worth for row in found}
     return sorted(rules, key=lambda name: -worth.get(name, 0.0))
