@@ -4,7 +4,8 @@ A page is read as lines, one for each block of text, and no tree is built. A lin
 prose and low in menus. The ratios are smoothed over neighbouring lines and split into two clusters, the upper
 being prose. The content region is the innermost element that holds every article with prose or, on pages whose prose
 mostly stands outside articles, all prose. All of its lines are kept, short ones too, except those inside
-elements that are boilerplate by their kind or name.
+elements that are boilerplate by their kind or name. A name that may as well be a topic counts only if links make up
+most of the element's text.
 """
 
 from __future__ import annotations
@@ -27,10 +28,15 @@ LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h
 BOILERPLATE = frozenset("head title script style noscript template nav footer aside form button select textarea iframe object svg "
                         "math canvas audio video dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-NAMES = re.compile(r"""(?:(?:site|page|global|main|top|bottom|left|right)[-_]?)?
-    (?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo(?:tion)?|sidebar|side|menu|nav|navbar|navigation|footer|header|masthead
-    |breadcrumbs?|comments?|replies|disqus|cookies?|consent|notices?|alert|newsletter|subscribe|signup|share|sharing|social
-    |related|recommended|widget|popup|modal|login|pagination|pager)(?:[-_].*)?""", re.X | re.I)
+_PLACES = "(?:(?:site|page|global|main|top|bottom|left|right)[-_]?)?"
+_WORDS = ("(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo(?:tion)?|sidebar|side|menu|nav|navbar|navigation|footer|header|masthead"
+          "|breadcrumbs?|comments?|replies|disqus|cookies?|consent|notices?|alert|newsletter|subscribe|signup|share|sharing|social"
+          "|related|recommended|widget|popup|modal|login|pagination|pager)")
+_PARTS = ("(?:area|bar|block|bottom|box|btn|buttons?|container|content|form|group|icons?|inner|items?|left|links?|list|main|outer|overlay|panel"
+          "|posts?|right|section|slot|thread|toggle|top|unit|wrap|wrapper|[0-9]+)")
+#: Names made of such words alone are boilerplate; names that only start with one, as in ``login-flow``, may be a topic.
+NAMES = re.compile(f"{_PLACES}{_WORDS}(?:[-_]*(?:{_WORDS}|{_PARTS}))*", re.I)
+TOPICS = re.compile(f"{_PLACES}{_WORDS}[-_].*", re.I)
 #: Elements that hold a whole piece of content, its headline and all sections included.
 WHOLE = ("article", "main")
 #: Share of the prose in such elements from which on they alone tell where the content is.
@@ -47,8 +53,10 @@ class PageLines(HTMLParser):
         self.open = Counter()
         #: For each element, the outermost article or main element around it, or 0.
         self.wholes = [0]
-        self.texts, self.tags, self.places = [], [], []
-        self.pieces, self.count = [], 0
+        #: Elements that are boilerplate if most of their text is links.
+        self.doubtful = []
+        self.texts, self.tags, self.places, self.linked = [], [], [], []
+        self.pieces, self.count, self.in_link, self.link_chars = [], 0, False, 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -56,9 +64,12 @@ class PageLines(HTMLParser):
             self.texts.append(text)
             self.tags.append(self.count)
             self.places.append(self.stack[-1][1])
-        self.pieces, self.count = [], 0
+            self.linked.append(self.link_chars)
+        self.pieces, self.count, self.link_chars = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "a":
+            self.in_link = any(name == "href" for name, _ in attrs)
         if tag in INLINE and not attrs:
             self.count += 1
             return
@@ -68,12 +79,15 @@ class PageLines(HTMLParser):
             return
         self.end_line()
         self.count = 1
-        if tag not in VOID and (hidden or tag not in LOOSE):
+        doubtful = not hidden and bool(attrs) and self.is_named(tag, dict(attrs), TOPICS)
+        if tag not in VOID and (hidden or doubtful or tag not in LOOSE):
             parent = self.stack[-1][1]
             self.wholes.append(self.wholes[parent] or (len(self.parents) if tag in WHOLE else 0))
             self.parents.append(parent)
             self.stack.append((tag, len(self.parents) - 1, hidden or self.stack[-1][2]))
             self.open[tag] += 1
+            if doubtful:
+                self.doubtful.append(len(self.parents) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -87,13 +101,19 @@ class PageLines(HTMLParser):
             return True
         if not attrs:
             return False
-        names = [*(attrs.get("class") or "").split(), attrs.get("id") or ""]
         return ("hidden" in attrs or (attrs.get("role") or "").lower() in ROLES
                 or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
-                or tag not in ("h1", "h2", "h3") and any(map(NAMES.fullmatch, names)))
+                or self.is_named(tag, attrs, NAMES))
+
+    @staticmethod
+    def is_named(tag: str, attrs: dict, pattern: re.Pattern) -> bool:
+        names = [*(attrs.get("class") or "").split(), attrs.get("id") or ""]
+        return tag not in ("html", "body", "main", "article", "h1", "h2", "h3") and any(map(pattern.fullmatch, names))
 
     def handle_endtag(self, tag: str) -> None:
         self.count += 1
+        if tag == "a":
+            self.in_link = False
         if tag not in INLINE:
             self.end_line()
         if self.open[tag]:
@@ -105,6 +125,23 @@ class PageLines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.pieces.append(data)
+        if self.in_link:
+            self.link_chars += len(data.strip())
+
+    def drop_link_lists(self) -> None:
+        """Remove the lines of doubtful elements whose text is mostly links."""
+        if not self.doubtful:
+            return
+        sizes = np.zeros((len(self.parents), 2))
+        np.add.at(sizes, self.places, np.array([[len(text), linked] for text, linked in zip(self.texts, self.linked)]).reshape(-1, 2))
+        for i in range(len(self.parents) - 1, 0, -1):
+            sizes[self.parents[i]] += sizes[i]
+        dropped = np.zeros(len(self.parents), bool)
+        dropped[self.doubtful] = (2 * sizes[:, 1] > sizes[:, 0])[self.doubtful]
+        for i in range(1, len(self.parents)):
+            dropped[i] |= dropped[self.parents[i]]
+        left = [i for i, place in enumerate(self.places) if not dropped[place]]
+        self.texts, self.tags, self.places = ([column[i] for i in left] for column in (self.texts, self.tags, self.places))
 
 
 def prose_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -132,6 +169,7 @@ def main_text(html: str | None) -> str:
         page.rawdata = ""
     page.close()
     page.end_line()
+    page.drop_link_lists()
     if not page.texts:
         return ""
     sizes = np.array([len(text) for text in page.texts], float)
