@@ -23,15 +23,19 @@ def daily_repo_stars(stars: DataFrame) -> DataFrame:
             .groupBy("day", "repo").agg(F.count(F.lit(1)).alias("stars")))
 
 
-def distinct_stargazers(events: DataFrame, event_type: str = STAR_EVENT, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct non-null actors starring each repository (HyperLogLog++, relative error ``rsd``).
+#: Sketches of people have 2 to this power registers: a relative error of about 1.6 %.
+SKETCH_SIZE = 12
 
-    Sketches merge map-side, so a repository with a large share of all events costs one fixed-size
-    buffer per partition rather than a hot shuffle group.
+
+def distinct_stargazers(events: DataFrame, event_type: str = STAR_EVENT) -> DataFrame:
+    """Estimated distinct non-null actors starring each repository.
+
+    Sketches merge map-side, so a repository with a large share of all events costs one small buffer per partition
+    rather than a hot shuffle group. Those of few people hold just their hashes.
     """
     return (events.where((F.col("type") == event_type) & F.col("repo.name").isNotNull())
             .groupBy(F.col("repo.name").alias("repo"))
-            .agg(F.approx_count_distinct("actor.id", rsd).cast("bigint").alias("stargazers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("actor.id", SKETCH_SIZE)).alias("stargazers")))
 
 
 def star_velocity(hourly: DataFrame, trailing_hours: int = 72) -> DataFrame:

@@ -49,6 +49,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if there is no such folder."""
+    files, place = _file_system(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(place)] if files.exists(place) else []
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` with its file system, so that two names of one place are equal."""
     files, place = _file_system(spark, path)

@@ -65,6 +65,18 @@ def test_topic_archive_restart_writes_each_record_once(spark, scratch):
     assert len(parse_story_messages(spark.read.parquet(landing + "/*")).collect()) == 3
 
 
+def test_merged_batches_are_read_instead_of_single_ones(spark, scratch):
+    hour = dt.datetime(2026, 1, 30, 10)
+    write = batch_writer(scratch)
+    assert current_counts(spark, scratch).count() == 0
+    for i in [*range(23), 19, 22]:
+        write(spark.createDataFrame([("o/all", hour, i + 1), (f"o/{i % 7}", hour, i + 1)], "repo string, window_start timestamp, stars long").coalesce(1), i)
+    counts = current_counts(spark, scratch)
+    assert {r.repo: r.stars for r in counts.collect()} == {"o/all": 23} | {f"o/{i % 7}": i + 1 for i in range(23)}
+    folders = {os.path.dirname(f).removeprefix(f"file://{scratch}/") for f in counts.inputFiles()}
+    assert folders == {"batches=10/last=9", "batches=10/last=19", "batches=1/last=20", "batches=1/last=21", "batches=1/last=22"}
+
+
 def test_hourly_star_counts_restart(spark, scratch):
     landing, ws = os.path.join(scratch, "events"), os.path.join(scratch, "ws")
 
