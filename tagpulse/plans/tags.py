@@ -134,6 +134,12 @@ def recommend_tags(spark: SparkSession, root: str) -> DataFrame:
     return R.recommend_tags(cooccurrence_vectors_of(clean), T.tag_frequency(clean))
 
 
+def study_guide(spark: SparkSession, root: str) -> DataFrame:
+    """What to read for each recommendation: the articles on both technologies that drew most reactions."""
+    articles = T.clean_tag_lists(read_landed(spark, root, "articles"), keep=("id", "title", "url", "reactions"))
+    return R.study_guide(recommend_tags(spark, root), articles)
+
+
 def _anchor_clusters(clean: DataFrame) -> DataFrame:
     freq = T.tag_frequency(clean)
     members = V.restrict_to_popular(cooccurrence_vectors_of(clean), freq)
