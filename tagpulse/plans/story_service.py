@@ -18,7 +18,7 @@ from tagpulse.schemas import STORY_MESSAGE, STORY_POLLS
 from tagpulse.session import cut_lineage, workspace
 from tagpulse.sources.files import read_landed
 from tagpulse.streaming.polls import fresh, sightings
-from tagpulse.streaming.runner import read_stored, read_stream, start, store_once
+from tagpulse.streaming.runner import read_landed_stream, read_stored, start, store_once
 from tagpulse.streaming.topic import send
 
 LOG = "poll_id bigint, polled_at timestamp, new_ids bigint, archived bigint"
@@ -61,7 +61,7 @@ def archived_stories(spark: SparkSession, out: str) -> DataFrame:
 def live_story_service(spark: SparkSession, root: str, out: str | None = None, servers: str | None = None) -> DataFrame:
     """Run the service over the landed tables until every poll has been taken, stop it, and return its log."""
     out = out or workspace(spark, "story-service")
-    polls = read_stream(spark, root, STORY_POLLS, glob="story_polls.parquet")
+    polls = read_landed_stream(spark, root, "story_polls.parquet", STORY_POLLS)
     query = start_service(polls, lambda: read_landed(spark, root, "story_items"), out, servers)
     try:
         query.processAllAvailable()
