@@ -26,6 +26,9 @@ def test_first_seen_and_archive_match_batch_rules(spark, data_dir):
 
 def test_tables_landed_as_folders_of_part_files(spark, scratch):
     polls = spark.range(4).selectExpr("id AS poll_id", "timestamp_seconds(id * 60) AS polled_at", "'new' AS list", "array(id, id + 1) AS ids")
+    items = spark.range(5).selectExpr("id", "timestamp_seconds(0) AS fetched_at", """concat('{"id": ', id, ', "title": "t", "score": 1, "time": 2}') AS body""")
     polls.repartition(2).write.parquet(f"{scratch}/story_polls.parquet")
+    items.repartition(2).write.parquet(f"{scratch}/story_items.parquet")
     assert sorted(map(tuple, live.latest_poll_ids(spark, scratch).collect())) == [(p, i + 1, p + i) for p in range(4) for i in range(2)]
     assert sorted(r.id for r in live.first_seen_story_ids(spark, scratch).collect()) == list(range(5))
+    assert sorted(r.id for r in live.story_stream_archive(spark, scratch).collect()) == list(range(5))
