@@ -9,7 +9,7 @@ from tagpulse.operators import clusters as C
 from tagpulse.operators import recommend as R
 from tagpulse.operators import tags as T
 from tagpulse.operators.ann import approx_neighbours
-from tagpulse.operators.embeddings import train_tag_embeddings
+from tagpulse.operators.embeddings import train_tag_embeddings, turns
 from tagpulse.operators.neighbours import cosine_top_k
 from tagpulse.operators.report import build_report
 from tagpulse.operators.vectors import cooccurrence_vectors, normalize_vectors
@@ -139,6 +139,13 @@ def test_embeddings_of_tags_that_are_rare_in_every_shard(spark):
     assert np.mean([near[t][:2] == t[:2] for t in near]) >= 0.9
 
 
+def test_embedding_work_grows_with_the_corpus():
+    small, large = turns(20_000 * 100, 20_000), turns(20_000 * 10_000, 20_000)
+    assert small[0] == large[0]
+    assert all(shards % rounds == 0 for rounds, shards in (small, large))
+    assert large[1] <= 100 * small[1]
+
+
 def test_report_writes_a_null_tag(spark):
     trend = spark.createDataFrame([(1, None, 3)], "rank int, tag string, count bigint")
     none = spark.createDataFrame([], "seed string, rank int, tag string, similarity double")
