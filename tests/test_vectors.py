@@ -146,6 +146,13 @@ def test_embedding_work_grows_with_the_corpus():
     assert large[1] <= 100 * small[1]
 
 
+def test_every_shard_of_a_round_has_its_own_task(spark, capsys):
+    lists = spark.range(450).selectExpr("id", "array('a', concat('t', id % 7)) AS tags")
+    train_tag_embeddings(lists, vector_size=4, shard_rows=50).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(exchanges) == 2 and all(", 2), REPARTITION_BY_NUM" in line for line in exchanges)
+
+
 def test_report_writes_a_null_tag(spark):
     trend = spark.createDataFrame([(1, None, 3)], "rank int, tag string, count bigint")
     none = spark.createDataFrame([], "seed string, rank int, tag string, similarity double")
