@@ -170,7 +170,7 @@ def _reassemble(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 doc_ids, sizes = row["doc_ids"], row["sizes"]
             else:
                 (lengths, ids), (gaps, words) = map(lambda data: map(_unpack, _split(data)), (row["ids"], row["gaps"]))
-                parts.append((np.cumsum(gaps), words, lengths, ids.astype(np.int32)))
+                parts.append((np.cumsum(gaps, dtype=np.int32), *(a.astype(np.int32) for a in (words, lengths, ids))))
     counts = np.zeros(sum(sizes), np.int64)
     for places, words, lengths, _ in parts:
         counts[places] = lengths[words]
