@@ -4,6 +4,8 @@ Under each hash permutation a document keeps both its smallest and its largest v
 permutations give a signature of the usual length. Bands of the signature propose candidates; in each
 band's bucket one document at a time is compared with all others until the bucket is one component or
 every pair that could still matter has been compared, so no bucket is ever paired with itself.
+
+Joins are merge joins: their sides grow with the documents, and a broadcast would hold each in the driver's memory.
 """
 
 from __future__ import annotations
@@ -161,8 +163,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     keys = signed.where("n_shingles > 0").dropDuplicates(["node"]) \
         .select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    meeting = cut_lineage(keys.join(shared, "band").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("band", "low"))).alias("meets")))
+    shared = keys.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    meeting = cut_lineage(keys.join(shared.hint("merge"), "band").groupBy("node", "n").agg(
+        F.sort_array(F.collect_list("band")).alias("bands"), F.sum("members").alias("met")))
     roots = meeting.select("node", F.col("node").alias("root"))
     size = meeting.count()
     few = lambda df: in_few_tasks(df, size * BANDS)
@@ -170,26 +173,36 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     if size:
         few(_sets_of(docs, roots, width)).write.parquet(f"{home}/sets")
         sets = spark.read.parquet(f"{home}/sets")
-        meeting.select("node", "n", F.col("meets.band").alias("bands")).join(sets.select("node", "outline"), "node").transform(few).write.parquet(f"{home}/profiles")
+        meeting.select("node", "n", "bands").join(sets.select("node", "outline").hint("merge"), "node").transform(few).write.parquet(f"{home}/profiles")
         profiles = spark.read.parquet(f"{home}/profiles")
-        buckets = meeting.select("node", F.explode("meets").alias("m")).select(
-            F.col("m.band").alias("band"), "node", F.col("node").alias("root"), (F.col("node") == F.col("m.low")).alias("turn"))
+        buckets = _first_turn(meeting.select(F.explode("bands").alias("band"), "node", "met"))
         at_once = 4
         while True:
-            links = cut_lineage(few(_linked(_candidates(few(buckets.join(profiles, "node")), percent), sets, percent, few)))
+            links = cut_lineage(few(_linked(_candidates(few(buckets.join(profiles.hint("merge"), "node")), percent), sets, percent, few)))
             if not links.isEmpty():
                 roots = _merged(roots, links, few)
-            buckets = cut_lineage(few(_next_turn(few(buckets.where("NOT turn").select("band", "node").join(roots, "node")), at_once, few)))
+            buckets = cut_lineage(few(_next_turn(few(buckets.where("NOT turn").select("band", "node").join(roots.hint("merge"), "node")), at_once, few)))
             at_once = 256
             if buckets.isEmpty():
                 break
-    nodes = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    nodes = signed.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = nodes.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     component = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
-    return nodes.join(names, "root", "left").select("doc_id", "n_shingles", component.alias("component_id")) \
+    return nodes.join(names.hint("merge"), "root", "left").select("doc_id", "n_shingles", component.alias("component_id")) \
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _first_turn(buckets: DataFrame) -> DataFrame:
+    """All buckets (``band``, ``node``, ``root``), where the document that meets most others has its ``turn``.
+
+    Copies that were each changed in their own way are often closer to their common source than to each other.
+    The source meets more of them than they do, so one turn links them all.
+    """
+    centres = buckets.groupBy("band").agg(F.max(F.struct("met", "node")).alias("centre"))
+    return buckets.join(centres.hint("merge"), "band").select(
+        "band", "node", F.col("node").alias("root"), (F.col("node") == F.col("centre.node")).alias("turn"))
+
+
 def _candidates(buckets: DataFrame, percent: int) -> DataFrame:
     """Pairs of a document whose turn it is and any other in its bucket, unless they are connected already,
     meet in an earlier band too, or cannot be similar enough by their sizes and outlines.
@@ -211,9 +224,9 @@ def _candidates(buckets: DataFrame, percent: int) -> DataFrame:
 def _merged(roots: DataFrame, links: DataFrame, few: Callable) -> DataFrame:
     """``roots`` (``node``, ``root``) after joining the components that new links connect."""
     ends = [roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab"]
-    edges = few(few(links.join(ends[0], "a")).join(ends[1], "b")).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    edges = few(few(links.join(ends[0].hint("merge"), "a")).join(ends[1].hint("merge"), "b")).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
     moved = connected_components(edges).select(F.col("node").alias("root"), F.col("root").alias("target"))
-    return cut_lineage(few(roots.join(moved, "root", "left").select("node", F.coalesce("target", "root").alias("root"))))
+    return cut_lineage(few(roots.join(moved.hint("merge"), "root", "left").select("node", F.coalesce("target", "root").alias("root"))))
 
 
 def _next_turn(buckets: DataFrame, at_once: int, few: Callable) -> DataFrame:
@@ -226,4 +239,4 @@ def _next_turn(buckets: DataFrame, at_once: int, few: Callable) -> DataFrame:
     whole = few(parts).groupBy("band").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("rows")) \
         .select("band", F.col("main.root").alias("main"), (F.col("rows") - F.col("main.size")).alias("outside")).where("outside > 0")
     turn = (F.col("root") != F.col("main")) & (F.pmod(F.xxhash64("node", "outside"), F.col("outside")) < at_once)
-    return buckets.join(whole, "band").select("band", "node", "root", turn.alias("turn"))
+    return buckets.join(whole.hint("merge"), "band").select("band", "node", "root", turn.alias("turn"))
