@@ -33,9 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         few = lambda df: in_few_tasks(df, rows)
         both = few(stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b"))))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        hung = few(few(both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct())
+        hung = few(few(both.join(smallest.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct())
         least = hung.groupBy("a").agg(F.min("b").alias("m"))
-        joined = hung.join(least, "a")
+        joined = hung.join(least.hint("merge"), "a")
         stars = cut_lineage(few(few(joined.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                                     .unionByName(least.select("a", F.col("m").alias("b")))).distinct()))
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -204,8 +204,8 @@ def _line(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def _fit_all(texts: DataFrame, home: str) -> list[RatioTable]:
-    """Two models of labelled texts: of those not ``held``, and of all. Datasets on the way are stored in ``home``."""
+def _fit_all(texts: DataFrame, home: str) -> Iterator[RatioTable]:
+    """Two models of labelled texts, made one at a time: of those not ``held``, and of all. Datasets on the way are stored in ``home``."""
     spark = texts.sparkSession
     seen = texts.select("toxic", "held", "text").mapInArrow(_followed, "word string, toxic int, held boolean, before array<long>")
     contexts = seen.repartition("word").select("word", "toxic", "held", F.explode("before").alias("before")) \
@@ -228,7 +228,7 @@ def _fit_all(texts: DataFrame, home: str) -> list[RatioTable]:
         return [pa.array(ratios(own[i:i + 5], above[i:i + 5]), pa.float32()) for i in (0, 5)]
 
     found = X.to_numpy(X.add_columns(rows, ["node"], add, "first float, last float", ("own", "above")))
-    return [table_of(found["node"].view(np.uint64), found[name]) for name in ("first", "last")]
+    return (table_of(found["node"].view(np.uint64), found[name]) for name in ("first", "last"))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -245,6 +245,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     texts = docs.sparkSession.read.parquet(f"{home}/texts")
     first, last = map(docs.sparkSession.sparkContext.broadcast, _fit_all(texts, home))
     tried = X.to_numpy(_with_ratio(texts.where("held"), first, ("toxic",)))
+    # It grows with the words of the corpus and would stay in the driver's memory.
+    first.destroy()
     if len(set(tried["toxic"].tolist())) < 2:
         return ToxicityModel(last)
     return ToxicityModel(last, *_line(tried["ratio"], tried["toxic"]))
