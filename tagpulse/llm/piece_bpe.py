@@ -33,7 +33,9 @@ _BORDER = re.compile(f"[^{SPACE}]{SPACE}")
 #: Kinds of a vocabulary entry in the model file.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
-codecs.register_error("replace_each_byte", lambda e: ("�", e.start + 1))
+
+def _replace_byte(error: UnicodeDecodeError) -> tuple[str, int]:
+    return "�", error.start + 1
 
 
 @dataclass(frozen=True)
@@ -223,6 +225,8 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast((lengths, np.cumsum(lengths) - lengths, np.frombuffer(b"".join(surfaces), np.uint8), spaced))
 
     def run(column: pa.Array) -> list[pa.Array]:
+        # Python workers do not share what the driver has registered.
+        codecs.register_error("replace_each_byte", _replace_byte)
         lengths, starts, data, spaced = shared.value
         texts = []
         for value in column:
