@@ -9,7 +9,7 @@ from tagpulse.operators import clusters as C
 from tagpulse.operators import recommend as R
 from tagpulse.operators import tags as T
 from tagpulse.operators.ann import approx_neighbours
-from tagpulse.operators.embeddings import train_tag_embeddings, turns
+from tagpulse.operators.embeddings import _combined, train_tag_embeddings, turns
 from tagpulse.operators.neighbours import cosine_top_k
 from tagpulse.operators.report import build_report
 from tagpulse.operators.vectors import cooccurrence_vectors, normalize_vectors
@@ -153,6 +153,21 @@ def test_every_shard_of_a_round_has_its_own_task(spark, capsys):
     assert len(exchanges) == 2 and all(", 2), REPARTITION_BY_NUM" in line for line in exchanges)
 
 
+def test_changes_are_shuffled_as_one_row_per_shard_and_tag(spark, capsys):
+    lists = spark.range(450).selectExpr("id", "array('a', concat('t', id % 7)) AS tags")
+    train_tag_embeddings(lists, vector_size=4, shard_rows=50).explain()
+    assert "posexplode(" not in capsys.readouterr().out
+
+
+def test_combined_changes_do_not_depend_on_the_order_of_shards(spark):
+    # Each change comes multiplied by the tag's occurrences in the shard, 25 at least.
+    rows = [(s, "often", [1.0, 2.0], [0.1 * s, 1e16 * (-1) ** s], 50) for s in range(4)] + [(2, "rare", None, [5.0, 10.0], 1)]
+    schema = "shard int, tag string, start array<double>, change array<double>, n long"
+    for order in rows, rows[::-1]:
+        got = {r.tag: (r.start, r.change) for r in _combined(spark.createDataFrame(order, schema)).collect()}
+        assert got == {"often": ([1.0, 2.0], [(0.1 + 0.2 + 0.1 * 3) / 200, 0.0]), "rare": (None, [0.2, 0.4])}
+
+
 def test_report_writes_a_null_tag(spark):
     trend = spark.createDataFrame([(1, None, 3)], "rank int, tag string, count bigint")
     none = spark.createDataFrame([], "seed string, rank int, tag string, similarity double")
